@@ -9,14 +9,21 @@ One-edit candidates come from joining each unknown word's single edits (54n + 25
 strings) with the dictionary.  Two-edit candidates are never found by expanding
 twice: both sides are reduced to their variants with up to two characters deleted,
 joined on those variants (any pair within two edits shares one), and each candidate
-pair is then verified exactly with an in-row predicate.  Length bounds prune words
+pair is then verified exactly by intersecting the word's single edits with the
+strings one edit short of the candidate (an Arrow-batched pandas UDF).  Length bounds prune words
 that cannot reach any dictionary word.
 """
 
 from __future__ import annotations
 
+import string
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmap.operators.alignment import best_by
 from shelfmap.operators.joins import bounded_broadcast
@@ -72,10 +79,48 @@ def one_edit_sql(x: str, d: str) -> str:
 
 
 def two_edits_sql(w: str, d: str) -> str:
-    """SQL predicate: some single edit of ``w`` is one edit from ``d``."""
+    """SQL predicate: some single edit of ``w`` is one edit from ``d`` (reference form)."""
     return f"exists({single_edits_sql(w)}, x -> {one_edit_sql('x', d)})"
 
 
+# Ship this module's functions to the Python workers with the UDF itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_AZ = string.ascii_lowercase
+
+
+def single_edits(word: str) -> set[str]:
+    """All strings one edit away from ``word``."""
+    splits = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    out = {a + b[1:] for a, b in splits if b}
+    out |= {a + b[1] + b[0] + b[2:] for a, b in splits if len(b) > 1}
+    out |= {a + c + b[1:] for a, b in splits if b for c in _AZ}
+    out |= {a + c + b for a, b in splits for c in _AZ}
+    return out
+
+
+def reverse_single_edits(target: str, alphabet: set[str]) -> set[str]:
+    """All strings x over ``alphabet`` from which one edit reaches ``target``."""
+    splits = [(target[:i], target[i:]) for i in range(len(target) + 1)]
+    out = {a + c + b for a, b in splits for c in alphabet}  # target is x with a character deleted
+    out |= {a + b[1] + b[0] + b[2:] for a, b in splits if len(b) > 1}  # a swap
+    out |= {a + c + b[1:] for a, b in splits if b and b[0] in _AZ for c in alphabet}  # a replacement by a-z
+    out |= {a + b[1:] for a, b in splits if b and b[0] in _AZ}  # an insertion of a-z
+    return out
+
+
+def within_two_edits(word: str, target: str) -> bool:
+    """True when some single edit of ``word`` is one edit from ``target``."""
+    forward = single_edits(word)
+    backward = reverse_single_edits(target, set(word) | set(_AZ))
+    return not forward.isdisjoint(backward)
+
+
+@F.pandas_udf(T.BooleanType())
+def two_edits_apart(words: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([within_two_edits(w, d) for w, d in zip(words, targets)], dtype="bool")
+
+
 def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     """``(word, corrected)`` for each distinct ``words.word`` against ``frequencies(word, freq)``."""
     words = words.select("word").where(F.col("word").isNotNull()).distinct()
@@ -105,7 +150,7 @@ def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
         .select("word", "dword", "freq")
         .distinct()
     )
-    hit2 = pairs.where(F.expr(two_edits_sql("word", "dword")))
+    hit2 = pairs.where(two_edits_apart(F.col("word"), F.col("dword")))
     best2 = best_by(hit2, "word", [-F.col("freq"), F.col("dword")], ["dword"])
 
     fixed = best1.unionByName(best2)
