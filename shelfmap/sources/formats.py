@@ -210,8 +210,8 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def json_document_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One multi-line JSON document per file."""
-    return spark.read.json(path, multiLine=True)
+    """One multi-line JSON document per file, anywhere under ``path`` (no partition columns)."""
+    return spark.read.json(path, multiLine=True, recursiveFileLookup=True)
 
 
 def avro_sink(df: DataFrame, path: str) -> None:
