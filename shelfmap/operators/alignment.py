@@ -187,6 +187,12 @@ def align_synonyms(catalog: DataFrame, bags: DataFrame, default: str = DEFAULT_D
     )
 
 
+def normalized_name(c) -> Column:
+    """Each character other than a letter, digit, ``_``, ``\\`` or ``/`` becomes ``_``; then upper-case."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.upper(F.regexp_replace(col, r"[^\p{L}\p{Nd}_\\/]", "_"))
+
+
 def dedupe_names(df: DataFrame, group: str, position: str, name: str, out: str) -> DataFrame:
     """Within each group, a name equal (ignoring case) to an earlier one gets ``_<position>``.
 
