@@ -79,7 +79,7 @@ def one_edit_sql(x: str, d: str) -> str:
 
 
 def two_edits_sql(w: str, d: str) -> str:
-    """SQL predicate: some single edit of ``w`` is one edit from ``d`` (reference form)."""
+    """SQL predicate: some single edit of ``w`` is one edit from ``d`` (SQL form)."""
     return f"exists({single_edits_sql(w)}, x -> {one_edit_sql('x', d)})"
 
 

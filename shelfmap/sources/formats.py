@@ -116,7 +116,10 @@ def csv_scan_lenient(spark: SparkSession, path: str) -> DataFrame:
     value only for an optional sign and digits in range, else 0.
     """
     parts = F.split(F.col("value"), ",")
-    field = lambda i: F.coalesce(F.get(parts, i), F.lit(""))
+
+    def field(i):
+        return F.coalesce(F.get(parts, i), F.lit(""))
+
     floats = [F.coalesce(field(i).try_cast("float"), F.lit(0.0).cast("float")) for i in (3, 4, 5)]
     ints = [
         F.coalesce(F.when(field(i).rlike(r"^[+-]?[0-9]+$"), field(i).try_cast("int")), F.lit(0))

@@ -49,6 +49,6 @@ def assert_same(spark_df, tables_dir: str, sql: str, digits: int = 6):
         only_spark = list((a - b).items())[:5]
         only_duck = list((b - a).items())[:5]
         raise AssertionError(
-            f"{len(got)} spark rows vs {len(expected)} reference rows\n"
-            f"only in spark: {only_spark}\nonly in reference: {only_duck}"
+            f"{len(got)} spark rows vs {len(expected)} expected rows\n"
+            f"only in spark: {only_spark}\nonly expected: {only_duck}"
         )

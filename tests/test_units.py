@@ -230,7 +230,10 @@ def test_naive_bayes_closed_form(spark):
     test_tokens = spark.createDataFrame([(10, "x"), (11, "z"), (11, "unseen")], "doc long, token string")
     preds = {r["doc"]: r["prediction"] for r in model.predict(test, test_tokens).collect()}
     # V = 3, K = 2, N = 3; class A has 3 token occurrences, B has 1.
-    score = lambda prior, c, total: math.log(prior) + math.log((c + 1) / (total + 3))
+
+    def score(prior, c, total):
+        return math.log(prior) + math.log((c + 1) / (total + 3))
+
     assert preds[10] == ("A" if score(3 / 5, 2, 3) > score(2 / 5, 0, 1) else "B")
     assert preds[11] == ("A" if score(3 / 5, 0, 3) > score(2 / 5, 1, 1) else "B")
     assert preds[12] == "A"  # no tokens: the larger prior
