@@ -5,12 +5,12 @@ letter a-z or inserts a letter a-z.  A known word stays; otherwise the most freq
 dictionary word one edit away wins, else the most frequent two edits away, else the
 word stays (ties to the smaller word).
 
-One-edit candidates come from joining each unknown word's single edits (54n + 25
-strings) with the dictionary.  Two-edit candidates are never found by expanding
-twice: both sides are reduced to their variants with up to two characters deleted,
-joined on those variants (any pair within two edits shares one), and each candidate
-pair is then verified exactly by intersecting the word's single edits with the
-strings one edit short of the candidate (an Arrow-batched pandas UDF).  Length bounds prune words
+Candidates are never found by expanding edits: both sides are reduced to their
+variants with up to two characters deleted and joined on those variants (any pair
+within two edits shares one, any pair within one edit shares a one-deletion
+variant).  Each candidate pair is then classified exactly, in one Arrow-batched pandas UDF:
+one edit when the candidate is among the word's single edits, two edits when those
+single edits meet the strings one edit short of the candidate.  Length bounds prune words
 that cannot reach any dictionary word.
 """
 
@@ -116,11 +116,41 @@ def within_two_edits(word: str, target: str) -> bool:
     return not forward.isdisjoint(backward)
 
 
+def is_one_edit(word: str, target: str) -> bool:
+    """True when ``target`` is one edit of ``word`` (inserted and replacing letters are a-z)."""
+    lw, lt = len(word), len(target)
+    if lt == lw - 1:
+        return any(word[:i] + word[i + 1:] == target for i in range(lw))
+    if lt == lw + 1:
+        return any(target[i] in _AZ and target[:i] + target[i + 1:] == word for i in range(lt))
+    if lt != lw or lw == 0:
+        return False
+    diffs = [i for i in range(lw) if word[i] != target[i]]
+    if not diffs:
+        return any(c in _AZ for c in target)  # a letter replaced by itself
+    if len(diffs) == 1:
+        return target[diffs[0]] in _AZ
+    i, j = diffs[0], diffs[-1]
+    return len(diffs) == 2 and j == i + 1 and word[i] == target[j] and word[j] == target[i]
+
+
+def edit_level(word: str, target: str) -> int | None:
+    """1 when ``target`` is one edit of ``word``, 2 when it is two edits, else None."""
+    if is_one_edit(word, target):
+        return 1
+    return 2 if within_two_edits(word, target) else None
+
+
 @F.pandas_udf(T.BooleanType())
 def two_edits_apart(words: pd.Series, targets: pd.Series) -> pd.Series:
     return pd.Series([within_two_edits(w, d) for w, d in zip(words, targets)], dtype="bool")
 
 
+@F.pandas_udf(T.IntegerType())
+def edit_levels(words: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([edit_level(w, d) for w, d in zip(words, targets)], dtype="Int32")
+
+
 def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     """``(word, corrected)`` for each distinct ``words.word`` against ``frequencies(word, freq)``."""
     words = words.select("word").where(F.col("word").isNotNull()).distinct()
@@ -131,16 +161,11 @@ def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     known = words.join(dict_small, words["word"] == dict_small["dword"], "left_semi")
     unknown = words.join(dict_small, words["word"] == dict_small["dword"], "left_anti")
 
-    # One edit: join every single edit of a word with the dictionary.
-    ones = unknown.where(F.length("word") <= max_len + 1).select(
-        "word", F.explode(F.expr(single_edits_sql("word"))).alias("edit")
-    )
-    hit1 = ones.join(dict_small, ones["edit"] == dict_small["dword"])
-    best1 = best_by(hit1, "word", [-F.col("freq"), F.col("dword")], ["dword"])
-
-    # Two edits: candidates share a deletion variant; verify each pair exactly.
-    rest = unknown.join(best1.select("word"), "word", "left_anti").where(F.length("word") <= max_len + 2)
-    w_vars = rest.select("word", F.explode(F.expr(deletion_variants_sql("word"))).alias("variant"))
+    # Candidates: any pair within two edits shares a variant with at most two
+    # characters deleted on each side (a pair within one edit, at most one).  A word
+    # more than two characters longer than every dictionary word has no candidate.
+    reachable = unknown.where(F.length("word") <= max_len + 2)
+    w_vars = reachable.select("word", F.explode(F.expr(deletion_variants_sql("word"))).alias("variant"))
     d_vars = bounded_broadcast(
         freqs.select("dword", "freq", F.explode(F.expr(deletion_variants_sql("dword"))).alias("variant"))
     )
@@ -150,11 +175,9 @@ def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
         .select("word", "dword", "freq")
         .distinct()
     )
-    hit2 = pairs.where(two_edits_apart(F.col("word"), F.col("dword")))
-    best2 = best_by(hit2, "word", [-F.col("freq"), F.col("dword")], ["dword"])
-
-    fixed = best1.unionByName(best2)
-    corrected_unknown = unknown.join(fixed, "word", "left").select(
+    levelled = pairs.withColumn("edits", edit_levels(F.col("word"), F.col("dword"))).where(F.col("edits").isNotNull())
+    best = best_by(levelled, "word", [F.col("edits"), -F.col("freq"), F.col("dword")], ["dword"])
+    corrected_unknown = unknown.join(best, "word", "left").select(
         "word", F.coalesce("dword", "word").alias("corrected")
     )
     return known.select("word", F.col("word").alias("corrected")).unionByName(corrected_unknown)

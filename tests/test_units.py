@@ -237,3 +237,16 @@ def test_naive_bayes_closed_form(spark):
     assert preds[10] == ("A" if score(3 / 5, 2, 3) > score(2 / 5, 0, 1) else "B")
     assert preds[11] == ("A" if score(3 / 5, 0, 3) > score(2 / 5, 1, 1) else "B")
     assert preds[12] == "A"  # no tokens: the larger prior
+
+
+def test_one_edit_check_matches_edit_sets():
+    from shelfmap.operators.spelling import is_one_edit
+
+    rng = random.Random(3)
+    for _ in range(300):
+        w = "".join(rng.choice("abé_") for _ in range(rng.randint(0, 5)))
+        d = "".join(rng.choice("abé_") for _ in range(rng.randint(0, 5)))
+        assert is_one_edit(w, d) == (d in _edits(w)), (w, d)
+    for w in ["ab", "ba", "a", ""]:
+        for d in _edits(w):
+            assert is_one_edit(w, d), (w, d)
