@@ -57,12 +57,18 @@ def ingest_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split delivered facts into a clean table and a quarantine.
 
     Clean: valid rows, normalised, one row per ``nc_hash_signature`` (rows sharing a
-    signature are identical copies, so ``dropDuplicates`` keeps any one; the
-    aggregation combines map-side, so a heavily repeated signature does not skew).
+    signature are identical copies, so ``any_value`` keeps any one; the aggregation
+    combines map-side, so a heavily repeated signature does not skew).
     Quarantine: every invalid row as delivered plus a ``reason``.
     """
     checked = normalise_facts(raw).withColumn("_reason", fact_rejection_reason())
-    clean = checked.where(F.col("_reason").isNull()).select(*FACT_COLUMNS).dropDuplicates(["nc_hash_signature"])
+    rest = [c for c in FACT_COLUMNS if c != "nc_hash_signature"]
+    clean = (
+        checked.where(F.col("_reason").isNull())
+        .groupBy("nc_hash_signature")
+        .agg(F.any_value(F.struct(*rest)).alias("_row"))
+        .select(*[F.col(f"_row.{c}").alias(c) if c in rest else F.col(c) for c in FACT_COLUMNS])
+    )
     quarantine = (
         raw.withColumn("_n_store", F.trim("ac_nshopid"))
         .withColumn("_n_group", F.upper(F.trim("ac_dtgroup")))
