@@ -9,6 +9,7 @@ from shelfmap.operators import relational as rel
 from shelfmap.operators import warehouse as wh
 from shelfmap.operators.joins import lookup_join as _lookup
 from shelfmap.session import work_path
+from shelfmap.sources import formats as fmt
 from shelfmap.sources.catalog import write_folder
 from shelfmap.sources.tables import read_table, table_path
 
@@ -125,14 +126,20 @@ def fact_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_folder(spark, clean, "clean_facts")
 
 
-def donor_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy donor facts per request, append them as a batch, and write the per-request report."""
+def donor_copy(spark: SparkSession, tables_dir: str, process_table: str = "process_facts") -> DataFrame:
+    """Copy donor facts per request, append them to the process fact table, write the report.
+
+    The copied rows are written once as this run's batch; the batch is appended to the
+    process fact table (created on first use) and the per-request report counts the
+    rows of the written batch, so it reports what was really written.
+    """
     requests = read_table(spark, tables_dir, "copy_requests")
     copied = wh.donor_copy(
         _facts(spark, tables_dir), read_table(spark, tables_dir, "nan_items"),
         read_table(spark, tables_dir, "gt_modules"), requests,
     )
     batch = write_folder(spark, copied, "donor_copy_batch")
+    fmt.union_append(spark, process_table, batch.select(*wh.FACT_COLUMNS), work_path(spark, process_table))
     write_folder(spark, wh.copy_report(batch, requests), "donor_copy_report")
     return batch
 

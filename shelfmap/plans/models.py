@@ -130,10 +130,18 @@ def forest_description(model: PipelineModel) -> str:
     return model.stages[2].toDebugString
 
 
+def write_text(spark: SparkSession, text: str, label: str) -> str:
+    """Write a driver-side text (a model description) as one text file; returns the folder."""
+    path = work_path(spark, label)
+    spark.createDataFrame([(line,) for line in text.splitlines()], "value string").coalesce(1).write.text(path)
+    return path
+
+
 def rf_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _value_sets(_lines(spark, tables_dir))
     train = lines.where(F.col("label").isNotNull()).persist()
     model = fit_forest(train)
+    write_text(spark, forest_description(model), "forest_model_text")
     # Without a label column the fitted label indexer passes the rows through.
     test = lines.where(F.col("split") == "test").drop("label")
     scored = model.transform(test)

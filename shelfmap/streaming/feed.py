@@ -218,8 +218,10 @@ def key_value_columns(df: DataFrame, keys: list[str], col: Column | None = None)
 
 
 def period_labels(df: DataFrame, ts: str = "msg_ts") -> DataFrame:
-    """Year and year/month labels of the message time in the session time zone (UTC)."""
-    return df.withColumn("year_label", F.date_format(ts, "yyyy")).withColumn("month_label", F.date_format(ts, "yyyy/MM"))
+    """Year and year/month labels of the message time in UTC, whatever the session time zone."""
+    utc_wall = F.to_utc_timestamp(F.col(ts), F.current_timezone())
+    return df.withColumn("year_label", F.date_format(utc_wall, "yyyy")).withColumn(
+        "month_label", F.date_format(utc_wall, "yyyy/MM"))
 
 
 def last_per_key(df: DataFrame) -> DataFrame:

@@ -161,3 +161,16 @@ def test_format_convert_rejects_unknown_format_and_existing_path(spark, tmp_path
     fmt.format_convert(spark, src, str(tmp_path / "csv"), "PARQUET", "Csv")
     with pytest.raises(Exception):
         fmt.format_convert(spark, src, str(tmp_path / "csv"), "parquet", "csv")
+
+
+def test_recommendation_rerun_replaces_the_table(spark, sf001):
+    first = alignment.column_recommendation_run(spark, sf001, table="alignment_rerun_check").count()
+    again = alignment.column_recommendation_run(spark, sf001, table="alignment_rerun_check")
+    assert again.count() == first == spark.table("alignment_rerun_check").count()
+
+
+def test_donor_copy_appends_to_the_process_table(spark, sf001):
+    batch = facts.donor_copy(spark, sf001, process_table="process_facts_check")
+    assert spark.table("process_facts_check").count() == batch.count()
+    report = facts.copy_report(spark, sf001).collect()
+    assert all((r["rows_written"] > 0) == (r["status"] == "copied") for r in report)

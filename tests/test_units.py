@@ -250,3 +250,16 @@ def test_one_edit_check_matches_edit_sets():
     for w in ["ab", "ba", "a", ""]:
         for d in _edits(w):
             assert is_one_edit(w, d), (w, d)
+
+
+def test_period_labels_ignore_session_zone(spark):
+    df = spark.createDataFrame([(1435708799000,)], "ms long").select(F.timestamp_millis("ms").alias("msg_ts"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = fs.period_labels(df).first()  # 2015-06-30T23:59:59Z is still June 30 in New York
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row_tokyo = fs.period_labels(df).first()  # and already July 1 in Tokyo
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["month_label"], row_tokyo["month_label"]) == ("2015/06", "2015/06")
