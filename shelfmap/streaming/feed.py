@@ -73,11 +73,20 @@ def stream_source(stream: DataFrame, as_text: bool = True) -> DataFrame:
     return stream.select("topic", value.alias("value"))
 
 
+def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch to ``sink/batch_id=<id>``.
+
+    A retried batch replaces its own folder, so the sink stays exactly-once even
+    though ``foreachBatch`` may run a batch again after a failure.
+    """
+    batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+
 def preview_batches(stream: DataFrame, sink: str, checkpoint: str, n: int = 10) -> StreamingQuery:
     """Write the first ``n`` rows of each micro-batch, tagged with the batch id."""
 
     def first_rows(batch: DataFrame, batch_id: int) -> None:
-        batch.limit(n).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink)
+        write_batch(batch.limit(n), sink, batch_id)
 
     query = (stream.writeStream.foreachBatch(first_rows).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -172,7 +181,7 @@ def run_updates(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery
     """Write each micro-batch's updated aggregate rows, tagged with the batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink)
+        write_batch(batch, sink, batch_id)
 
     query = (stream.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
