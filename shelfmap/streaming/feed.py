@@ -21,7 +21,11 @@ from shelfmap.session import work_path
 
 def feed_stream(spark: SparkSession, path: str, source_format: str = "parquet", topics: list[str] | None = None,
                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
-    """The feed as a streaming DataFrame, optionally restricted to a list of topics."""
+    """The feed as a streaming DataFrame, optionally restricted to a list of topics.
+
+    With ``source_format="kafka"`` pass the broker options (``kafka.bootstrap.servers``,
+    ``subscribe``) in ``options``; ``path`` is then unused.
+    """
     schema = spark.read.format(source_format).load(path).schema if source_format != "kafka" else None
     reader = spark.readStream.format(source_format).options(**(options or {}))
     if source_format != "kafka" and not _is_directory(spark, path):
@@ -33,12 +37,26 @@ def feed_stream(spark: SparkSession, path: str, source_format: str = "parquet",
         reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(path)
+    stream = reader.load(path) if source_format != "kafka" else reader.load()
+    if source_format == "kafka":
+        stream = from_broker_columns(stream)
     if topics:
         stream = stream.where(F.col("topic").isin(topics))
     return stream
 
 
+def from_broker_columns(df: DataFrame) -> DataFrame:
+    """Map a broker source's ``topic, partition, offset, key, value, timestamp`` to the feed's names."""
+    return df.select(
+        "topic",
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("msg_ts"),
+    )
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()

@@ -263,3 +263,12 @@ def test_period_labels_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row["month_label"], row_tokyo["month_label"]) == ("2015/06", "2015/06")
+
+
+def test_broker_columns_map_to_feed_names(spark):
+    # A made-up broker row for the test.
+    df = spark.createDataFrame([("t", 0, 5, bytearray(b"k"), bytearray(b"v"), 0)],
+                               "topic string, partition int, offset long, key binary, value binary, ts long")
+    df = df.withColumn("timestamp", F.timestamp_seconds("ts")).drop("ts")
+    assert fs.from_broker_columns(df).columns == ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value",
+                                                  "msg_ts"]
