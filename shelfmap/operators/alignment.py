@@ -14,7 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmap.functions.metrics import combined_score, with_string_metrics
+from shelfmap.functions.metrics import (
+    jaro_winkler,
+    jaro_winkler_upper_bound,
+    levenshtein_similarity,
+    with_jvm_metrics,
+    with_string_metrics,
+)
 from shelfmap.functions.text import name_tokens
 from shelfmap.operators.joins import bounded_broadcast
 
@@ -225,8 +231,31 @@ def string_metric_pairs(names: DataFrame, terms: DataFrame) -> DataFrame:
     return with_string_metrics(pairs, "column_name", "term")
 
 
+# Slack when comparing the pruning bound, far below any difference between real scores.
+_BOUND_SLACK = 1e-9
+
+
+def best_metric_candidates(pairs: DataFrame) -> DataFrame:
+    """Score ``(column_name, term)`` pairs, computing Jaro-Winkler only where it can matter.
+
+    Jaccard and Levenshtein run in the JVM, as does an upper bound of Jaro-Winkler.
+    Jaro-Winkler is at least 0, so a name's best score is at least its best
+    Jaccard + Levenshtein part; a pair whose upper bound falls below that can never
+    be the name's best term and is dropped before the Python UDF (branch and bound,
+    exact).  The kept pairs carry their exact combined ``score``.  Pairs per name are
+    bounded by the dictionary size, so the per-name window stays small.
+    """
+    base = with_jvm_metrics(pairs, "column_name", "term").withColumn(
+        "_base", F.col("jaccard") + levenshtein_similarity()
+    )
+    bounded = base.withColumn("_best_base", F.max("_base").over(Window.partitionBy("column_name")))
+    upper = F.col("_base") + jaro_winkler_upper_bound("column_name", "term")
+    kept = bounded.where(upper >= F.col("_best_base") - _BOUND_SLACK)
+    scored = kept.withColumn("score", jaro_winkler(F.col("column_name"), F.col("term")) + F.col("_base"))
+    return scored.drop("_base", "_best_base")
+
+
 def _best_metric_alignment(scored: DataFrame, catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
-    scored = scored.withColumn("score", combined_score())
     term_dims = bounded_broadcast(dictionary.select("term", "dimension").distinct())
     candidates = scored.join(term_dims, "term")
     best = best_by(
@@ -243,19 +272,18 @@ def _best_metric_alignment(scored: DataFrame, catalog: DataFrame, dictionary: Da
 
 def align_string_metrics(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Best term per column by jaro_winkler + jaccard + (1 - levenshtein / longer length)."""
-    scored = string_metric_pairs(distinct_names(catalog), dictionary)
+    names = distinct_names(catalog).select("column_name")
+    terms = bounded_broadcast(dictionary.select("term").distinct())
+    scored = best_metric_candidates(names.join(terms, how="cross"))
     return _best_metric_alignment(scored, catalog, dictionary)
 
 
 def char_trigrams(df: DataFrame, key: str, text: str) -> DataFrame:
     """Distinct ``(key, gram)`` rows for every 3-code-point substring of ``text``."""
-    chars = F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(chars) - 3, F.lit(0))),
-        lambda i: F.array_join(F.slice(chars, i + 1, 3), ""),
-    )
+    n = F.length(F.col(text))
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(F.col(text), i, 3))
     return (
-        df.select(key, F.when(F.size(chars) >= 3, grams).alias("_g"))
+        df.select(key, F.when(n >= 3, grams).alias("_g"))
         .select(key, F.explode("_g").alias("gram"))
         .distinct()
     )
@@ -269,5 +297,4 @@ def align_string_metrics_blocked(catalog: DataFrame, dictionary: DataFrame) -> D
     name_grams = char_trigrams(names, "column_name", "column_name")
     term_grams = bounded_broadcast(char_trigrams(terms, "term", "term"))
     candidates = name_grams.join(term_grams, "gram").select("column_name", "term").distinct()
-    scored = with_string_metrics(candidates, "column_name", "term")
-    return _best_metric_alignment(scored, catalog, dictionary)
+    return _best_metric_alignment(best_metric_candidates(candidates), catalog, dictionary)

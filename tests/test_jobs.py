@@ -53,7 +53,7 @@ def test_string_metric_join_matches_brute_force(spark, small_dir):
 def test_align_string_metrics_picks_the_best_term(spark, small_dir):
     got = alignment.align_string_metrics(spark, small_dir).collect()
     pairs = al.clean_dictionary(read_table(spark, small_dir, "dimension_terms")).select("term", "dimension").distinct().collect()
-    for r in got[:40]:
+    for r in got:
         best = max(pairs, key=lambda p: (round(_combined(r["column_name"], p["term"]), 9), [-ord(c) for c in p["term"]]))
         assert r["score"] == pytest.approx(_combined(r["column_name"], best["term"]), abs=1e-9)
 
