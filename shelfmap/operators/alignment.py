@@ -39,9 +39,10 @@ def clean_dictionary(terms: DataFrame) -> DataFrame:
     )
 
 
-def distinct_columns(catalog: DataFrame) -> DataFrame:
-    """One row per (dataset_id, position); repeated catalog rows are identical copies."""
-    return catalog.dropDuplicates(["dataset_id", "position"])
+def distinct_columns(catalog: DataFrame, cols: tuple = ("dataset_id", "position", "column_name")) -> DataFrame:
+    """One row per (dataset_id, position); repeated catalog rows are identical copies,
+    so a hash ``distinct`` over the needed columns keeps exactly one of them."""
+    return catalog.select(*cols).distinct()
 
 
 def distinct_names(catalog: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def align_cosine(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
         [-F.round("score", SCORE_DIGITS), F.col("term"), F.col("dimension")],
         ["dimension", "term", "score"],
     )
-    columns = distinct_columns(catalog).select("dataset_id", "position", "column_name")
+    columns = distinct_columns(catalog)
     out = columns.join(best, "column_name", "left")
     return out.select(
         "dataset_id",
@@ -155,7 +156,7 @@ def align_exact(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Case-sensitive equality of name and term; a term under several dimensions takes
     the dimension of its largest line number; no match gives ``MISC``."""
     latest = best_by(dictionary, "term", [-F.col("line_no")], ["dimension"])
-    columns = distinct_columns(catalog).select("dataset_id", "position", "column_name")
+    columns = distinct_columns(catalog)
     out = columns.join(bounded_broadcast(latest), columns["column_name"] == latest["term"], "left")
     return out.select(
         "dataset_id", "position", "column_name",
@@ -182,7 +183,7 @@ def align_synonyms(catalog: DataFrame, bags: DataFrame, default: str = DEFAULT_D
     holders = bounded_broadcast(
         parsed.where(F.col("term").isNotNull()).groupBy("term").agg(F.min("dimension").alias("_bag_dim"))
     )
-    columns = distinct_columns(catalog).select("dataset_id", "position", "column_name")
+    columns = distinct_columns(catalog)
     out = (
         columns.join(dims, columns["column_name"] == dims["_self"], "left")
         .join(holders, columns["column_name"] == holders["term"], "left")
@@ -202,16 +203,22 @@ def normalized_name(c) -> Column:
 def dedupe_names(df: DataFrame, group: str, position: str, name: str, out: str) -> DataFrame:
     """Within each group, a name equal (ignoring case) to an earlier one gets ``_<position>``.
 
-    The window is keyed by (group, lower(name)), so a dataset's columns spread over
-    many tasks; only the first position of each repeated name needs ordering.
+    The first position of each (group, lower-case name) is a partial aggregation, so a
+    name repeated very often is combined map-side before the shuffle; it is then
+    joined back (AQE splits a skewed key in that join).
     """
-    w = Window.partitionBy(group, F.lower(F.col(name)))
-    first_pos = F.min(position).over(w)
+    key = F.lower(F.col(name))
+    firsts = (
+        df.where(F.col(name).isNotNull())
+        .groupBy(F.col(group).alias("_dn_group"), key.alias("_dn_key"))
+        .agg(F.min(position).alias("_dn_first"))
+    )
+    joined = df.join(firsts, (df[group] == firsts["_dn_group"]) & (key == firsts["_dn_key"]), "left")
     renamed = F.when(
-        F.col(name).isNotNull() & (F.col(position) != first_pos),
+        F.col(name).isNotNull() & (F.col(position) != F.col("_dn_first")),
         F.concat(F.col(name), F.lit("_"), F.col(position).cast("string")),
     ).otherwise(F.col(name))
-    return df.withColumn(out, renamed)
+    return joined.withColumn(out, renamed).drop("_dn_group", "_dn_key", "_dn_first")
 
 
 # ---------------------------------------------------------------------------
@@ -263,7 +270,7 @@ def _best_metric_alignment(scored: DataFrame, catalog: DataFrame, dictionary: Da
         ["dimension", "term", "score"],
     )
     columns = distinct_columns(catalog).where(F.col("column_name").isNotNull())
-    out = columns.select("dataset_id", "position", "column_name").join(best, "column_name")
+    out = columns.join(best, "column_name")
     return out.select(
         "dataset_id", "position", "column_name", "dimension",
         F.col("term").alias("matched_term"), "score",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +13,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The side is persisted and counted, so the join reuses the rows the check
-    computed.  Above the bound the persisted copy is released and the DataFrame is
-    returned unchanged, so Spark plans a shuffle join (with AQE skew handling).
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large side.
+    Above the bound the DataFrame is returned unchanged and Spark plans a shuffle
+    join (with AQE skew handling).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_join(df: DataFrame, mapping: DataFrame, on: str, value: str, out: str,

@@ -20,11 +20,12 @@ def token_rows(df: DataFrame, key: str, tokens: Column, out: str = "token") -> D
 def drop_rare_tokens(rows: DataFrame, key: str, min_count: int) -> DataFrame:
     """Drop tokens seen fewer than ``min_count`` times in the whole corpus and renumber.
 
-    Counting is a partial aggregation; the filter is a semi join on the token, and
-    positions are renumbered within each document only.
+    Counting is a partial aggregation; the filter is a semi join against the
+    vocabulary, broadcast after a size check so a token found in most documents does
+    not skew it; positions are renumbered within each document only.
     """
     frequent = rows.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
-    kept = rows.join(frequent.select("token"), "token", "left_semi")
+    kept = rows.join(bounded_broadcast(frequent.select("token")), "token", "left_semi")
     w = Window.partitionBy(key).orderBy("position")
     return kept.withColumn("position", (F.row_number().over(w) - 1).cast("int")).select(key, "position", "token")
 
@@ -62,7 +63,7 @@ def tf_idf(rows: DataFrame, key: str, n_docs: int) -> DataFrame:
     """``tf x ln((N + 1) / (df + 1))`` per (document, distinct token) over an exact vocabulary."""
     tf = rows.groupBy(key, "token").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    joined = tf.join(df_, "token")
+    joined = tf.join(bounded_broadcast(df_), "token")
     return joined.select(key, "token", (F.col("tf") * F.log((n_docs + 1.0) / (F.col("df") + 1.0))).alias("weight"))
 
 

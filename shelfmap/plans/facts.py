@@ -190,10 +190,19 @@ def _requests(spark, d):
 
 
 def collect_and_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _requests(spark, tables_dir).groupBy("nc_periodid").agg(
-        F.sort_array(F.collect_list("ac_ostore")).alias("donors"),
-        F.count(F.lit(1)).alias("n_requests"),
+    """Per period, the sorted donor list with repeats, and the number of requests.
+
+    Requests are first counted per (period, donor), a partial aggregation, so the
+    shuffle carries one row per distinct donor of a period rather than every request;
+    the repeats are restored from the counts when the list is built.
+    """
+    per_donor = _requests(spark, tables_dir).groupBy("nc_periodid", "ac_ostore").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = per_donor.groupBy("nc_periodid").agg(
+        F.sort_array(F.collect_list(F.struct("ac_ostore", "_n"))).alias("_d"),
+        F.sum("_n").alias("n_requests"),
     )
+    donors = F.flatten(F.transform("_d", lambda s: F.array_repeat(s["ac_ostore"], s["_n"].cast("int"))))
+    return grouped.select("nc_periodid", donors.alias("donors"), "n_requests")
 
 
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

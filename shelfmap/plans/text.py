@@ -236,7 +236,7 @@ def recommend_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
         pairs.join(bounded_broadcast(term_dims), "term"), "column_name",
         [-F.round("score", al.SCORE_DIGITS), F.col("term"), F.col("dimension")], ["dimension", "term", "score"],
     ).withColumnRenamed("column_name", "corrected_name")
-    columns = al.distinct_columns(catalog).select("dataset_id", "position", "column_name")
+    columns = al.distinct_columns(catalog)
     out = columns.join(named, "column_name", "left").join(best, "corrected_name", "left")
     return out.select(
         "dataset_id", "position", "column_name",
