@@ -63,9 +63,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def run_to_files(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
-                 processing_time: str | None = None, output_mode: str = "append") -> StreamingQuery:
-    """Start a checkpointed file sink and wait until all available input is processed."""
-    writer = stream.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint)
+                 processing_time: str | None = None, output_mode: str = "append",
+                 options: dict | None = None) -> StreamingQuery:
+    """Start a checkpointed sink and wait until all available input is processed.
+
+    File formats write under ``sink``; for a broker sink (``fmt="kafka"``) pass its
+    options (``kafka.bootstrap.servers``, an optional default ``topic``) in ``options``.
+    """
+    writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).options(**(options or {}))
+    if fmt != "kafka":
+        writer = writer.option("path", sink)
     writer = writer.outputMode(output_mode)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
