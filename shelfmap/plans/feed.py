@@ -69,13 +69,17 @@ def stream_checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit-log word counts over 10-minute windows sliding every 2 seconds (2-hour watermark)."""
+    """Audit-log word counts over 10-minute windows sliding every 2 seconds (2-hour watermark).
+
+    The stream keeps 2-second pane counts in watermark-bounded state; once the stream
+    is complete, the final pane counts are expanded into the sliding windows.
+    """
     audit = _stream(spark, tables_dir, topics=["audit-log"])
-    counts = fs.windowed_word_counts(audit, window_seconds=600, slide_seconds=2, watermark_seconds=7200)
-    sink, ckpt = work_path(spark, "feed_words"), fs.checkpoint_folder(spark, "feed_words")
-    fs.run_updates(counts, sink, ckpt)
-    final = fs.final_from_updates(spark, sink, ["window_start", "window_end", "word"], "n")
-    return final.select("window_start", "window_end", "word", "n")
+    panes = fs.pane_word_counts(audit, slide_seconds=2, watermark_seconds=7200)
+    sink, ckpt = work_path(spark, "feed_word_panes"), fs.checkpoint_folder(spark, "feed_word_panes")
+    fs.run_updates(panes, sink, ckpt)
+    final_panes = fs.final_from_updates(spark, sink, ["pane_start", "word"], "n")
+    return fs.windows_from_panes(final_panes, window_seconds=600, slide_seconds=2)
 
 
 def late_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,38 +158,44 @@ def observed_totals(queries: list[StreamingQuery], name: str, metric: str) -> in
 # Stateful jobs
 
 
-def windowed_word_counts(stream: DataFrame, window_seconds: int, slide_seconds: int,
-                         watermark_seconds: int) -> DataFrame:
-    """Counts of space-separated words per sliding window of message time.
-
-    Windows are ``[start, start + window)`` with ``start`` a multiple of the slide
-    since the epoch.  Each word is expanded to the starts of the windows holding it
-    with ``sequence`` (a generator that stays in generated code, unlike a
-    300-branch window expansion), and the watermark is put on the window start,
-    delayed by the lateness allowance plus the window length, so a window's state
-    is dropped once no row that is on time can still reach it.
+def pane_word_counts(stream: DataFrame, slide_seconds: int, watermark_seconds: int) -> DataFrame:
+    """Counts of space-separated words per tumbling pane of one slide, by message time.
+
+    This is the streaming, stateful half of a sliding-window count: the state holds
+    one row per (pane, word), evicted once the watermark passes the pane, instead of
+    one row per (window, word) for every window a word falls into.
     """
-    if window_seconds % slide_seconds:
-        raise ValueError("the window length must be a multiple of the slide")
-    per_row = window_seconds // slide_seconds
     words = stream.select(
         F.col("msg_ts"), F.explode(F.split(payload_text(), " ")).alias("word")
     ).where(F.col("word") != "")
-    pane = F.floor(F.unix_micros("msg_ts") / (slide_seconds * 1_000_000)).cast("bigint")
-    starts = words.select(
-        "word",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)),
-                              lambda k: F.timestamp_micros((pane - k) * (slide_seconds * 1_000_000))))
-        .alias("window_start"),
-    )
-    delay = f"{watermark_seconds + window_seconds} seconds"
     return (
-        starts.withWatermark("window_start", delay)
-        .groupBy("window_start", "word")
+        words.withWatermark("msg_ts", f"{watermark_seconds} seconds")
+        .groupBy(F.window("msg_ts", f"{slide_seconds} seconds").alias("p"), "word")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {window_seconds} SECONDS"))
-                .alias("window_end"), "word", "n")
+        .select(F.col("p.start").alias("pane_start"), "word", "n")
+    )
+
+
+def windows_from_panes(panes: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
+    """Sliding-window counts from final pane counts: each pane adds to every window holding it.
+
+    Windows are ``[start, start + window)`` with ``start`` a multiple of the slide since
+    the epoch.  The expansion uses ``sequence`` and the sum is a partial aggregation,
+    so a very frequent word is combined map-side.
+    """
+    if window_seconds % slide_seconds:
+        raise ValueError("the window length must be a multiple of the slide")
+    per_pane = window_seconds // slide_seconds
+    slide_us = slide_seconds * 1_000_000
+    start = F.unix_micros("pane_start")
+    expanded = panes.select(
+        "word", "n",
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(per_pane - 1)),
+                              lambda k: F.timestamp_micros(start - k * slide_us))).alias("window_start"),
     )
+    counts = expanded.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+    return counts.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {window_seconds} SECONDS"))
+                         .alias("window_end"), "word", "n")
 
 
 def topic_hour_counts(stream: DataFrame, watermark: str) -> DataFrame:
