@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmap.functions.text import code_points
 from shelfmap.operators.joins import bounded_broadcast
 from shelfmap.operators.relational import row_index
 
@@ -35,7 +34,11 @@ def token_counts(rows: DataFrame, out: str = "n") -> DataFrame:
 
 
 def word_ngrams(tokens: Column, n: int = 2) -> Column:
-    """Space-joined runs of ``n`` consecutive tokens; none when the array is shorter."""
+    """Space-joined runs of ``n`` consecutive tokens; none when the array is shorter.
+
+    ``tokens`` should be a column reference (not a tokenising expression), since it is
+    read once per position.
+    """
     return F.when(
         F.size(tokens) >= n,
         F.transform(F.sequence(F.lit(0), F.size(tokens) - n), lambda i: F.array_join(F.slice(tokens, i + 1, n), " ")),
@@ -43,12 +46,14 @@ def word_ngrams(tokens: Column, n: int = 2) -> Column:
 
 
 def char_ngrams(text: Column, n: int = 2) -> Column:
-    """Sliding n-code-point substrings; a shorter non-empty text yields itself."""
-    chars = code_points(text)
+    """Sliding n-code-point substrings; a shorter non-empty text yields itself.
+
+    ``substring`` counts code points, so each n-gram is cut straight from the text.
+    """
+    length = F.length(text)
     return (
-        F.when(F.size(chars) >= n,
-               F.transform(F.sequence(F.lit(0), F.size(chars) - n), lambda i: F.array_join(F.slice(chars, i + 1, n), "")))
-        .when(F.size(chars) > 0, F.array(text))
+        F.when(length >= n, F.transform(F.sequence(F.lit(1), length - n + 1), lambda i: F.substring(text, i, n)))
+        .when(length > 0, F.array(text))
         .otherwise(F.array().cast("array<string>"))
     )
 

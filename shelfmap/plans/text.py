@@ -75,8 +75,8 @@ def tokenize_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = _items(spark, tables_dir)
-    return ops.token_rows(items, "f_nan_key", ops.word_ngrams(tx.whitespace_tokens("ac_description"), 2))
+    items = _items(spark, tables_dir).select("f_nan_key", tx.whitespace_tokens("ac_description").alias("_toks"))
+    return ops.token_rows(items, "f_nan_key", ops.word_ngrams(F.col("_toks"), 2))
 
 
 def char_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
