@@ -21,6 +21,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when a proven upper bound of its row count is within ``max_rows``."""
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
 def lookup_join(df: DataFrame, mapping: DataFrame, on: str, value: str, out: str,
                 default: str | None = None) -> DataFrame:
     """Map ``df[on]`` through a small ``(on, value)`` table, falling back to ``default``."""

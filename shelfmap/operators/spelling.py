@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmap.operators.alignment import best_by
-from shelfmap.operators.joins import bounded_broadcast
+from shelfmap.operators.joins import broadcast_within
 
 _LETTERS = "array('a','b','c','d','e','f','g','h','i','j','k','l','m','n','o','p','q','r','s','t','u','v','w','x','y','z')"
 
@@ -155,8 +155,9 @@ def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     """``(word, corrected)`` for each distinct ``words.word`` against ``frequencies(word, freq)``."""
     words = words.select("word").where(F.col("word").isNotNull()).distinct()
     freqs = frequencies.select(F.col("word").alias("dword"), F.col("freq"))
-    max_len = freqs.agg(F.max(F.length("dword"))).first()[0] or 0
-    dict_small = bounded_broadcast(freqs)
+    n_words, max_len = freqs.agg(F.count(F.lit(1)), F.max(F.length("dword"))).first()
+    max_len = max_len or 0
+    dict_small = broadcast_within(freqs, n_words)
 
     known = words.join(dict_small, words["word"] == dict_small["dword"], "left_semi")
     unknown = words.join(dict_small, words["word"] == dict_small["dword"], "left_anti")
@@ -166,8 +167,11 @@ def spell_correct(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     # more than two characters longer than every dictionary word has no candidate.
     reachable = unknown.where(F.length("word") <= max_len + 2)
     w_vars = reachable.select("word", F.explode(F.expr(deletion_variants_sql("word"))).alias("variant"))
-    d_vars = bounded_broadcast(
-        freqs.select("dword", "freq", F.explode(F.expr(deletion_variants_sql("dword"))).alias("variant"))
+    # A word of length L has at most 1 + L + L(L-1)/2 deletion variants.
+    variant_bound = n_words * (1 + max_len + max_len * (max_len - 1) // 2)
+    d_vars = broadcast_within(
+        freqs.select("dword", "freq", F.explode(F.expr(deletion_variants_sql("dword"))).alias("variant")),
+        variant_bound,
     )
     pairs = (
         w_vars.join(d_vars, "variant")
