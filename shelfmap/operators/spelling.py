@@ -8,10 +8,10 @@ word stays (ties to the smaller word).
 Candidates are never found by expanding edits: both sides are reduced to their
 variants with up to two characters deleted and joined on those variants (any pair
 within two edits shares one, any pair within one edit shares a one-deletion
-variant).  Each candidate pair is then classified exactly, in one Arrow-batched pandas UDF:
-one edit when the candidate is among the word's single edits, two edits when those
-single edits meet the strings one edit short of the candidate.  Length bounds prune words
-that cannot reach any dictionary word.
+variant).  Each candidate pair is then classified exactly in one Arrow-batched
+pandas UDF: one edit by a direct comparison, two edits when the word's single edits
+meet the strings one edit short of the candidate.  Length bounds prune words that
+cannot reach any dictionary word.
 """
 
 from __future__ import annotations
@@ -28,27 +28,6 @@ from pyspark.sql import types as T
 from shelfmap.operators.alignment import best_by
 from shelfmap.operators.joins import broadcast_within
 
-_LETTERS = "array('a','b','c','d','e','f','g','h','i','j','k','l','m','n','o','p','q','r','s','t','u','v','w','x','y','z')"
-
-
-def single_edits_sql(w: str) -> str:
-    """SQL for the array of all single edits of the string column ``w``."""
-    n = f"length({w})"
-    deletes = f"if({n} > 0, transform(sequence(0, {n} - 1), i -> concat(substring({w}, 1, i), substring({w}, i + 2))), array())"
-    swaps = (
-        f"if({n} > 1, transform(sequence(0, {n} - 2), i -> concat(substring({w}, 1, i), substring({w}, i + 2, 1), "
-        f"substring({w}, i + 1, 1), substring({w}, i + 3))), array())"
-    )
-    replaces = (
-        f"if({n} > 0, flatten(transform(sequence(0, {n} - 1), i -> transform({_LETTERS}, c -> "
-        f"concat(substring({w}, 1, i), c, substring({w}, i + 2))))), array())"
-    )
-    inserts = (
-        f"flatten(transform(sequence(0, {n}), i -> transform({_LETTERS}, c -> "
-        f"concat(substring({w}, 1, i), c, substring({w}, i + 1)))))"
-    )
-    return f"array_distinct(concat({deletes}, {swaps}, {replaces}, {inserts}))"
-
 
 def deletion_variants_sql(w: str) -> str:
     """SQL for ``w`` with zero, one or two characters deleted (distinct)."""
@@ -61,28 +40,6 @@ def deletion_variants_sql(w: str) -> str:
     return f"array_distinct(concat(array({w}), {one}, {two}))"
 
 
-def one_edit_sql(x: str, d: str) -> str:
-    """SQL predicate: ``d`` is one edit of ``x`` (insert and replace use a-z only)."""
-    lx, ld = f"length({x})", f"length({d})"
-    return (
-        f"CASE WHEN {ld} = {lx} - 1 THEN exists(sequence(0, {lx} - 1), "
-        f"p -> concat(substring({x}, 1, p), substring({x}, p + 2)) = {d}) "
-        f"WHEN {ld} = {lx} + 1 THEN exists(sequence(0, {ld} - 1), "
-        f"p -> substring({d}, p + 1, 1) RLIKE '^[a-z]$' AND concat(substring({d}, 1, p), substring({d}, p + 2)) = {x}) "
-        f"WHEN {ld} = {lx} AND {lx} > 0 THEN exists(sequence(0, {lx} - 1), "
-        f"p -> substring({d}, p + 1, 1) RLIKE '^[a-z]$' AND "
-        f"concat(substring({x}, 1, p), substring({d}, p + 1, 1), substring({x}, p + 2)) = {d}) "
-        f"OR ({lx} > 1 AND exists(sequence(0, {lx} - 2), p -> concat(substring({x}, 1, p), substring({x}, p + 2, 1), "
-        f"substring({x}, p + 1, 1), substring({x}, p + 3)) = {d})) "
-        f"ELSE false END"
-    )
-
-
-def two_edits_sql(w: str, d: str) -> str:
-    """SQL predicate: some single edit of ``w`` is one edit from ``d`` (SQL form)."""
-    return f"exists({single_edits_sql(w)}, x -> {one_edit_sql('x', d)})"
-
-
 # Ship this module's functions to the Python workers with the UDF itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -141,11 +98,6 @@ def edit_level(word: str, target: str) -> int | None:
     return 2 if within_two_edits(word, target) else None
 
 
-@F.pandas_udf(T.BooleanType())
-def two_edits_apart(words: pd.Series, targets: pd.Series) -> pd.Series:
-    return pd.Series([within_two_edits(w, d) for w, d in zip(words, targets)], dtype="bool")
-
-
 @F.pandas_udf(T.IntegerType())
 def edit_levels(words: pd.Series, targets: pd.Series) -> pd.Series:
     return pd.Series([edit_level(w, d) for w, d in zip(words, targets)], dtype="Int32")
