@@ -281,6 +281,10 @@ def align_string_metrics(catalog: DataFrame, dictionary: DataFrame) -> DataFrame
     """Best term per column by jaro_winkler + jaccard + (1 - levenshtein / longer length)."""
     names = distinct_names(catalog).select("column_name")
     terms = bounded_broadcast(dictionary.select("term").distinct())
+    # The exact best term needs every name against every term; the term side is the
+    # size-checked dictionary, so the pairs are produced task by task, pruned and
+    # reduced to one row per name before any shuffle.  The blocked variant below
+    # avoids the pairs when an approximation is acceptable.
     scored = best_metric_candidates(names.join(terms, how="cross"))
     return _best_metric_alignment(scored, catalog, dictionary)
 
