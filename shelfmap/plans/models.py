@@ -228,3 +228,9 @@ idx AS (SELECT label, CAST(row_number() OVER (ORDER BY count(*) DESC, label) - 1
         FROM tr GROUP BY label)
 SELECT line_id, idx.idx AS prediction_id, prediction FROM pred JOIN idx ON pred.prediction = idx.label
 """
+
+
+def word2vec_synonyms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k nearest description words of every vocabulary word by learned word vectors."""
+    vectors = word2vec_fit(spark, tables_dir)
+    return md.cosine_top_k(vectors, vectors.select(F.col("word").alias("probe")), k)

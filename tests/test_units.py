@@ -272,3 +272,19 @@ def test_broker_columns_map_to_feed_names(spark):
     df = df.withColumn("timestamp", F.timestamp_seconds("ts")).drop("ts")
     assert fs.from_broker_columns(df).columns == ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value",
                                                   "msg_ts"]
+
+
+def test_text_sink_line_modes(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    fmt.text_sink(df, str(tmp_path / "b"), mode="brackets")
+    fmt.text_sink(df, str(tmp_path / "p"), mode="plain")
+    fmt.text_sink(df, str(tmp_path / "kv"), mode="key_value")
+
+    def read(name):
+        return sorted(r[0] for r in fmt.text_scan(spark, str(tmp_path / name)).collect())
+
+    assert read("b") == ["[1,a]", "[2,null]"]
+    assert read("p") == ["1a", "2"]
+    assert read("kv") == ["1,a", "2,null"]
+    with pytest.raises(ValueError):
+        fmt.text_sink(df, str(tmp_path / "x"), mode="other")
