@@ -98,7 +98,9 @@ def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_value_columns(spark: SparkSession, tables_dir: str, keys=("store", "period", "group", "price")) -> DataFrame:
-    msgs = read_table(spark, tables_dir, FEED).where(F.col("topic") != "audit-log").dropDuplicates(MESSAGE_KEY)
+    # Redelivered copies are identical, so a hash distinct over the needed columns keeps one.
+    msgs = read_table(spark, tables_dir, FEED).where(F.col("topic") != "audit-log").select(
+        *MESSAGE_KEY, "msg_value").distinct()
     return fs.key_value_columns(msgs, list(keys)).select(*MESSAGE_KEY, *keys)
 
 
@@ -107,7 +109,7 @@ def last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = read_table(spark, tables_dir, FEED).dropDuplicates(MESSAGE_KEY)
+    msgs = read_table(spark, tables_dir, FEED).select(*MESSAGE_KEY, "msg_ts").distinct()
     return fs.period_labels(msgs).select(*MESSAGE_KEY, "year_label", "month_label")
 
 
