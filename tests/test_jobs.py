@@ -174,3 +174,41 @@ def test_donor_copy_appends_to_the_process_table(spark, sf001):
     assert spark.table("process_facts_check").count() == batch.count()
     report = facts.copy_report(spark, sf001).collect()
     assert all((r["rows_written"] > 0) == (r["status"] == "copied") for r in report)
+
+
+def _value_tokens(text):
+    stops = set(VALUE_STOP_WORDS)
+    return [t for t in text.lower().split(",") if len(t) >= 2 and not any(c.isdigit() for c in t) and t not in stops]
+
+
+def test_token_vote_matches_closed_form(spark, sf001):
+    lines = read_table(spark, sf001, "value_lines").collect()
+    train, test = [], []
+    for r in lines:
+        if r["split"] == "train" and r["line"] is not None and ";" in r["line"]:
+            label, text = r["line"].split(";", 1)
+            train.append((label, _value_tokens(text)))
+        elif r["split"] == "test":
+            test.append((r["line_id"], _value_tokens(r["line"]) if r["line"] is not None else []))
+    labels = sorted({lb for lb, _ in train})
+    vocab = {t for _, toks in train for t in toks}
+    docs = Counter(lb for lb, _ in train)
+    counts = Counter((lb, t) for lb, toks in train for t in toks)
+    totals = Counter(lb for lb, toks in train for _ in toks)
+    n, k, v = len(train), len(labels), len(vocab)
+
+    def predict(token):
+        def score(lb):
+            s = math.log((docs[lb] + 1) / (n + k))
+            if token in vocab:
+                s += math.log((counts[(lb, token)] + 1) / (totals[lb] + v))
+            return s
+        return max(labels, key=lambda lb: (round(score(lb), 12), [-ord(c) for c in lb]))
+
+    expected = {}
+    for line_id, toks in test:
+        for lb, c in Counter(predict(t) for t in toks).items():
+            expected[(line_id, lb)] = c / len(toks)
+    got = {(r["line_id"], r["category"]): r["share"] for r in models.nb_token_vote(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[key] - expected[key]) < 1e-9 for key in got)
