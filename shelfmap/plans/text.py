@@ -227,9 +227,11 @@ def recommend_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "corrected"))),
                                       lambda s: s["corrected"]), " ").alias("corrected_name"))
     )
-    named = names.join(corrected, "column_name", "left").select(
+    # One row per distinct name; it feeds both the alignment and the final join, so it
+    # is written once to the shared folder instead of redoing the spelling work per branch.
+    named = write_folder(spark, names.join(corrected, "column_name", "left").select(
         "column_name", F.coalesce("corrected_name", F.lit("")).alias("corrected_name")
-    )
+    ), "corrected_names")
     pairs = al.token_cosine_pairs(named.select(F.col("corrected_name").alias("column_name")).distinct(), dictionary)
     term_dims = dictionary.select("term", "dimension").distinct()
     best = al.best_by(
