@@ -212,3 +212,20 @@ def test_token_vote_matches_closed_form(spark, sf001):
     got = {(r["line_id"], r["category"]): r["share"] for r in models.nb_token_vote(spark, sf001).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[key] - expected[key]) < 1e-9 for key in got)
+
+
+def test_fact_ingest_accounts_for_every_signature(spark, data_root):
+    from shelfmap.operators import warehouse as wh
+
+    odd = f"{data_root}/odd"
+    raw = spark.read.schema(wh.FACT_SCHEMA).parquet(f"{odd}/store_rawdata.parquet")
+    clean, quarantine = wh.ingest_facts(raw)
+    clean_sigs = {r[0] for r in clean.select("nc_hash_signature").collect()}
+    quarantined = quarantine.select("nc_hash_signature", "reason").collect()
+    assert clean.count() == len(clean_sigs)
+    assert all(r["reason"] for r in quarantined)
+    assert not clean_sigs & {r[0] for r in quarantined}
+    all_sigs = {r[0] for r in raw.select("nc_hash_signature").distinct().collect()}
+    assert clean_sigs | {r[0] for r in quarantined} == all_sigs
+    assert quarantine.count() == raw.count() - raw.join(clean.select("nc_hash_signature"), "nc_hash_signature",
+                                                         "left_semi").count()
