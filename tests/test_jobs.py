@@ -66,6 +66,7 @@ def test_blocked_rows_carry_exact_scores(spark, small_dir):
 def test_recommend_corrects_then_aligns(spark, tmp_path):
     dictionary = spark.createDataFrame([(2, "PRODUCT", "product_name"), (3, "MARKET", "store.region")],
                                        "line_no int, dimension string, term string")
+    # Misspelled headers made up for the test.
     cat = spark.createDataFrame([(1, 0, "Prodcut Name", "string", "d"), (1, 1, "stor regoin", "string", "d")],
                                 "dataset_id long, position int, column_name string, data_type string, dataset_name string")
     cat.write.parquet(str(tmp_path / "column_catalog.parquet"))

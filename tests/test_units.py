@@ -74,7 +74,7 @@ def test_jaro_winkler_known_values():
 
 
 def test_blocked_alignment_agrees_where_a_trigram_is_shared(spark):
-    names = ["product nme", "brnd", "store.regoin", "xy"]
+    names = ["product nme", "brnd", "store.regoin", "xy"]  # misspellings made up for the test
     exact = {r["position"]: r for r in al.align_string_metrics(_catalog(spark, names), _dictionary(spark)).collect()}
     blocked = {r["position"]: r for r in al.align_string_metrics_blocked(_catalog(spark, names),
                                                                           _dictionary(spark)).collect()}
@@ -85,6 +85,7 @@ def test_blocked_alignment_agrees_where_a_trigram_is_shared(spark):
 
 def test_spelling_fixture(spark):
     freqs = spark.createDataFrame([("brand", 5), ("grand", 2)], "word string, freq long")
+    # Misspelled words made up for the test.
     words = spark.createDataFrame([(w,) for w in ["grand", "rand", "barnd", "brd", "grnd", "zzzzz"]], "word string")
     out = {r["word"]: r["corrected"] for r in spell_correct(words, freqs).collect()}
     assert out == {"grand": "grand", "rand": "brand", "barnd": "brand", "brd": "brand", "grnd": "grand",
@@ -183,6 +184,7 @@ def test_period_labels_utc(spark):
 def test_lenient_csv(spark, tmp_path):
     path = tmp_path / "lenient"
     path.mkdir()
+    # Deliberately malformed lines, made up for the test.
     (path / "part.txt").write_text("a,b,c,1.5,x,,7,1.5\n,, \nshort\n")
     rows = fmt.csv_scan_lenient(spark, str(path)).collect()
     assert tuple(rows[0]) == ("a", "b", "c", 1.5, 0.0, 0.0, 7, 0)
