@@ -23,6 +23,7 @@ from shelfmap.functions.metrics import (
 )
 from shelfmap.functions.text import name_tokens
 from shelfmap.operators.joins import bounded_broadcast
+from shelfmap.operators.relational import row_index
 
 DEFAULT_DIMENSION = "MISC"
 SCORE_DIGITS = 9
@@ -109,6 +110,31 @@ def best_by(df: DataFrame, key: str | list[str], order: list[Column], keep: list
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
+# Bits of a packed candidate key reserved for the dictionary rank of (term, dimension).
+_RANK_BITS = 24
+
+
+def best_cosine_terms(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per name, the (dimension, term, score) with the highest 9-place score, ties to the
+    smaller term, then the smaller dimension.
+
+    The ordering is packed into one long, (1e9 - rounded score) * 2^24 + rank of
+    (term, dimension) in the dictionary, so the pick is ``min`` and ``min_by`` over
+    fixed-width values: a hash aggregate combined map-side, with no sort of the pairs.
+    """
+    term_dims = dictionary.select("term", "dimension").distinct()
+    ranked = row_index(term_dims, [F.col("term"), F.col("dimension")], "_rank")
+    if ranked.count() >= (1 << _RANK_BITS):
+        raise ValueError("dictionary too large for packed ranking")
+    ranked = bounded_broadcast(ranked)
+    scaled = F.round(F.round("score", SCORE_DIGITS) * 10 ** SCORE_DIGITS).cast("long")
+    packed = (F.lit(10 ** SCORE_DIGITS) - scaled) * F.lit(1 << _RANK_BITS) + F.col("_rank")
+    candidates = pairs.join(ranked, "term").select("column_name", packed.alias("_key"), "score")
+    best = candidates.groupBy("column_name").agg(F.min("_key").alias("_key"), F.min_by("score", "_key").alias("score"))
+    decoded = best.withColumn("_rank", F.col("_key") % F.lit(1 << _RANK_BITS))
+    return decoded.join(ranked, "_rank").select("column_name", "dimension", "term", "score")
+
+
 def align_cosine(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each distinct (dataset_id, position) gets the dimension of its best cosine term.
 
@@ -117,14 +143,7 @@ def align_cosine(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     dimension.  With no positive score the dimension is ``MISC`` with score 0.
     """
     pairs = token_cosine_pairs(distinct_names(catalog), dictionary)
-    term_dims = bounded_broadcast(dictionary.select("term", "dimension").distinct())
-    candidates = pairs.join(term_dims, "term")
-    best = best_by(
-        candidates,
-        "column_name",
-        [-F.round("score", SCORE_DIGITS), F.col("term"), F.col("dimension")],
-        ["dimension", "term", "score"],
-    )
+    best = best_cosine_terms(pairs, dictionary)
     columns = distinct_columns(catalog)
     out = columns.join(best, "column_name", "left")
     return out.select(

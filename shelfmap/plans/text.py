@@ -233,11 +233,7 @@ def recommend_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "column_name", F.coalesce("corrected_name", F.lit("")).alias("corrected_name")
     ), "corrected_names")
     pairs = al.token_cosine_pairs(named.select(F.col("corrected_name").alias("column_name")).distinct(), dictionary)
-    term_dims = dictionary.select("term", "dimension").distinct()
-    best = al.best_by(
-        pairs.join(bounded_broadcast(term_dims), "term"), "column_name",
-        [-F.round("score", al.SCORE_DIGITS), F.col("term"), F.col("dimension")], ["dimension", "term", "score"],
-    ).withColumnRenamed("column_name", "corrected_name")
+    best = al.best_cosine_terms(pairs, dictionary).withColumnRenamed("column_name", "corrected_name")
     columns = al.distinct_columns(catalog)
     out = columns.join(named, "column_name", "left").join(best, "corrected_name", "left")
     return out.select(
