@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmap.plans.models import label_index
 from shelfmap.plans.text import labelled_text
 from shelfmap.operators import text as tops
+from shelfmap.operators.joins import bounded_broadcast
 from shelfmap.session import work_path
 from shelfmap.sources import formats as fmt
 from shelfmap.sources.tables import read_table, table_path
@@ -61,7 +62,7 @@ def _labelled_multi_hot(spark: SparkSession, tables_dir: str):
     index = label_index(train.select(F.col("line_id").alias("doc"), "label"))
     rows = (
         train.select("line_id", "label").join(ids, "line_id", "left")
-        .join(F.broadcast(index.select(F.col("name").alias("label"), F.col("idx").alias("label_id"))), "label")
+        .join(bounded_broadcast(index.select(F.col("name").alias("label"), F.col("idx").alias("label_id"))), "label")
         .select(F.col("label_id").alias("label"), F.coalesce("ids", F.array().cast("array<bigint>")).alias("ids"))
     )
     return rows, vocabulary

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmap.functions import text as tx
 from shelfmap.operators import models as md
 from shelfmap.operators import text as tops
+from shelfmap.operators.joins import bounded_broadcast
 from shelfmap.operators.relational import random_split as _split
 from shelfmap.plans.text import labelled_text
 from shelfmap.session import work_path
@@ -74,8 +75,10 @@ def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = _test(lines)
     index = label_index(train)
     preds = fit_value_bayes(train).predict(test, _tokens(test))
-    as_ids = preds.join(F.broadcast(index.select(F.col("name").alias("prediction"), F.col("idx").alias("prediction_id"))),
-                        "prediction", "left").select("doc", "prediction_id")
+    as_ids = preds.join(
+        bounded_broadcast(index.select(F.col("name").alias("prediction"), F.col("idx").alias("prediction_id"))),
+        "prediction", "left",
+    ).select("doc", "prediction_id")
     decoded = md.decode_ids(as_ids, index, "prediction_id", "prediction")
     return decoded.select(F.col("doc").alias("line_id"), "prediction_id", "prediction")
 
