@@ -200,12 +200,14 @@ def hierarchy_levels(df: DataFrame) -> DataFrame:
 def hierarchy_level_columns(df: DataFrame) -> list[str]:
     """The columns named by the level values (ignoring case), sorted by name.
 
-    Only the distinct level values reach the driver; a level that names no column
-    raises ``ValueError``.
+    Only distinct lower-cased level values reach the driver, at most one more than
+    the number of columns: valid levels name columns, so one more value already
+    proves that some level names no column.  Such a level raises ``ValueError``.
     """
     long = hierarchy_long(df).where(F.col("level").isNotNull())
-    levels = [r["level"] for r in long.select("level").distinct().collect()]
     by_lower = {c.lower(): c for c in df.columns}
+    distinct_levels = long.select(F.lower("level").alias("level")).distinct()
+    levels = [r["level"] for r in distinct_levels.limit(len(by_lower) + 1).collect()]
     missing = sorted(lv for lv in levels if lv.lower() not in by_lower)
     if missing:
         raise ValueError(f"hierarchy levels name no column: {missing}")

@@ -1,5 +1,6 @@
 """Small hand-built cases, including nulls, ties, repeats and non-ASCII text."""
 
+import hashlib
 import itertools
 import math
 import random
@@ -290,3 +291,25 @@ def test_text_sink_line_modes(spark, tmp_path):
     assert read("kv") == ["1,a", "2,null"]
     with pytest.raises(ValueError):
         fmt.text_sink(df, str(tmp_path / "x"), mode="other")
+
+
+def test_hierarchy_level_columns_ignore_case_and_reject_unknown_levels(spark):
+    from shelfmap.operators.warehouse import hierarchy_index, hierarchy_level_columns
+
+    cols = "geo_hier_name string, geo_hier_lvl string, geo_level_code string, Country string, City string"
+    rows = [("h1", "country", "1", "FR", "Paris"), ("h1", "CITY", "2", "FR", "Lyon"),
+            ("h1", "City", "2", "DE", None), (None, None, None, "IT", "Rome")]
+    df = spark.createDataFrame(rows, cols)
+    assert hierarchy_level_columns(df) == ["City", "Country"]
+    out = {r["City"]: r["City_idx"] for r in hierarchy_index(df).collect()}
+    assert out[None] == ""
+    assert out["Paris"] == hashlib.sha256(b"Paris").hexdigest()
+
+    # Many distinct level values that name no column: one more than the number of
+    # columns is enough to fail, the rest never reach the driver.
+    bad = spark.range(1000).select(
+        F.lit("h").alias("geo_hier_name"), F.concat(F.lit("lvl"), F.col("id").cast("string")).alias("geo_hier_lvl"),
+        F.lit("1").alias("geo_level_code"),
+    )
+    with pytest.raises(ValueError, match="name no column"):
+        hierarchy_level_columns(bad)
