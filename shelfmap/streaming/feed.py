@@ -21,7 +21,8 @@ from shelfmap.session import work_path
 
 def feed_stream(spark: SparkSession, path: str, source_format: str = "parquet", topics: list[str] | None = None,
                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
-    """The feed as a streaming DataFrame, optionally restricted to a list of topics.
+    """The feed as a streaming DataFrame, optionally restricted to a list of topics
+    (``None`` in the list stands for messages without a topic).
 
     With ``source_format="kafka"`` pass the broker options (``kafka.bootstrap.servers``,
     ``subscribe``) in ``options``; ``path`` is then unused.
@@ -41,7 +42,12 @@ def feed_stream(spark: SparkSession, path: str, source_format: str = "parquet",
     if source_format == "kafka":
         stream = from_broker_columns(stream)
     if topics:
-        stream = stream.where(F.col("topic").isin(topics))
+        # ``None`` in the list selects the messages that carry no topic.
+        named = [t for t in topics if t is not None]
+        keep = F.col("topic").isin(named) if named else F.lit(False)
+        if len(named) < len(topics):
+            keep = keep | F.col("topic").isNull()
+        stream = stream.where(keep)
     return stream
 
 

@@ -58,3 +58,18 @@ def test_windows_from_panes_match_direct_windows(spark):
     assert got[("2024-12-31T23:59:54", "a")] == 2
     assert ("2024-12-31T23:59:52", "a") not in got
     assert sum(1 for k in got if k[1] == "b") == 5
+
+
+def test_union_per_topic_keeps_messages_without_topic(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "feed_messages")
+    # Made-up odd rows for the test: copies of real messages with their topic removed.
+    untitled = feed.orderBy("topic", "msg_offset").limit(3).withColumn("topic", F.lit(None).cast("string"))
+    source = str(tmp_path / "feed")
+    feed.unionByName(untitled).write.parquet(source)
+    topics = [r["topic"] for r in spark.read.parquet(source).select("topic").distinct().collect()]
+    assert None in topics
+    streams = [fs.feed_stream(spark, source, topics=[t]).select("topic", "msg_offset", "msg_value") for t in topics]
+    sink, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fs.run_to_files(fs.union_streams(streams, 3), sink, ckpt)
+    cols = ["topic", "msg_offset", "msg_value"]
+    assert _rows(spark.read.parquet(sink), cols) == _rows(spark.read.parquet(source), cols)
