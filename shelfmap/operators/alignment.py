@@ -159,8 +159,10 @@ def align_cosine(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
 def top_k_terms(pairs: DataFrame, k: int) -> DataFrame:
     """The k best terms per name by score rounded to 9 places, ties to the smaller term.
 
-    ``row_number() <= k`` over a per-name window becomes a ``WindowGroupLimit``: each
-    map task keeps only its k best rows per name before the shuffle.
+    ``row_number() <= k`` over a per-name window becomes a ``WindowGroupLimit`` that
+    keeps k rows per name ahead of the window.  Pairs that are already partitioned by
+    name (as the cosine pairs are) need no further shuffle; otherwise Spark also puts a
+    partial limit before the shuffle, so each map task sends at most k rows per name.
     """
     w = Window.partitionBy("column_name").orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("term"))
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

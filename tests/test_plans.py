@@ -61,3 +61,11 @@ def test_broadcast_only_within_the_bound(spark, data_root):
     assert joins.bounded_broadcast(modules, max_rows=10) is modules  # 400 rows: left to the planner
     hinted = joins.bounded_broadcast(modules, max_rows=10_000)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_top_k_per_name_needs_no_second_shuffle(spark, data_root):
+    plan = _plan(alignment.top_k_per_key(spark, f"{data_root}/sf0.001"))
+    # The pairs come out partitioned by name, so the per-name window reuses that
+    # partitioning, and a group limit keeps k rows per name ahead of the window.
+    assert "WindowGroupLimit" in plan
+    assert plan.count("Exchange hashpartitioning(column_name") == 1
