@@ -92,7 +92,7 @@ def repeated_starts(parts: list[bytes], length: int, keep_first: bool) -> list[n
     """For each part, the starts of its ``length``-byte strings that also start elsewhere in the parts.
 
     With ``keep_first``, only those that start earlier.  Suffixes are ranked by their first
-    8, 16, 32, ... bytes; the last step joins two overlapping ranks to ``length`` bytes.
+    8, 24, 72, ... bytes; the last step joins two overlapping ranks to ``length`` bytes.
     """
     data = np.frombuffer(b"".join(parts) + bytes(8), np.uint8)
     rank = np.zeros(len(data) - 8, np.uint64)
@@ -100,11 +100,15 @@ def repeated_starts(parts: list[bytes], length: int, keep_first: bool) -> list[n
         rank = rank << np.uint64(8) | data[i: len(data) - 8 + i]
     width = 8
     rank = np.unique(rank, return_inverse=True)[1]
+    joined = 3 if 3 * len(rank).bit_length() < 64 else 2  # ranks that fit in 64 bits
     while width * 2 <= length:
-        ahead = np.zeros_like(rank)
-        ahead[: len(rank) - width] = rank[width:]
-        rank = np.unique(rank * len(rank) + ahead, return_inverse=True)[1]
-        width *= 2
+        key, shift = rank.copy(), 0
+        for _ in range(min(joined, length // width) - 1):
+            shift += width
+            key *= len(rank)
+            key[: max(0, len(rank) - shift)] += rank[shift:]
+        rank = np.unique(key, return_inverse=True)[1]
+        width += shift
     ends = np.cumsum([len(p) for p in parts])
     first = ends - [len(p) for p in parts]
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(first, ends)])
