@@ -60,8 +60,10 @@ def paginate(df: DataFrame, order: list[Column], start: int, limit: int) -> Data
     """Rows at positions ``[start, start + limit)`` of a total order.
 
     Shallow pages use ``orderBy().offset().limit()``, which Spark runs as a per-task
-    top-k; deep pages filter the distributed row index.
+    top-k; deep pages filter the distributed row index.  The remaining columns break ties,
+    so neighbouring pages never overlap or leave a gap, however they are cut.
     """
+    order = [*order, *(F.col(c) for c in df.columns)]
     if start + limit <= SHALLOW_PAGE_ROWS:
         return df.orderBy(*order).offset(start).limit(limit)
     indexed = row_index(df, order, "_page_pos")

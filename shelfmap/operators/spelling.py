@@ -8,10 +8,9 @@ word stays (ties to the smaller word).
 Candidates are never found by expanding edits: both sides are reduced to their
 variants with up to two characters deleted and joined on those variants (any pair
 within two edits shares one, any pair within one edit shares a one-deletion
-variant).  Each candidate pair is then classified exactly in one Arrow-batched
-pandas UDF: one edit by a direct comparison, two edits when the word's single edits
-meet the strings one edit short of the candidate.  Length bounds prune words that
-cannot reach any dictionary word.
+variant).  Each candidate pair is then classified exactly by comparing the two words
+in an Arrow-batched pandas UDF.  Length bounds prune words that cannot reach any
+dictionary word.
 """
 
 from __future__ import annotations
@@ -46,56 +45,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _AZ = string.ascii_lowercase
 
 
-def single_edits(word: str) -> set[str]:
-    """All strings one edit away from ``word``."""
-    splits = [(word[:i], word[i:]) for i in range(len(word) + 1)]
-    out = {a + b[1:] for a, b in splits if b}
-    out |= {a + b[1] + b[0] + b[2:] for a, b in splits if len(b) > 1}
-    out |= {a + c + b[1:] for a, b in splits if b for c in _AZ}
-    out |= {a + c + b for a, b in splits for c in _AZ}
-    return out
-
-
-def reverse_single_edits(target: str, alphabet: set[str]) -> set[str]:
-    """All strings x over ``alphabet`` from which one edit reaches ``target``."""
-    splits = [(target[:i], target[i:]) for i in range(len(target) + 1)]
-    out = {a + c + b for a, b in splits for c in alphabet}  # target is x with a character deleted
-    out |= {a + b[1] + b[0] + b[2:] for a, b in splits if len(b) > 1}  # a swap
-    out |= {a + c + b[1:] for a, b in splits if b and b[0] in _AZ for c in alphabet}  # a replacement by a-z
-    out |= {a + b[1:] for a, b in splits if b and b[0] in _AZ}  # an insertion of a-z
-    return out
-
-
-def within_two_edits(word: str, target: str) -> bool:
-    """True when some single edit of ``word`` is one edit from ``target``."""
-    forward = single_edits(word)
-    backward = reverse_single_edits(target, set(word) | set(_AZ))
-    return not forward.isdisjoint(backward)
-
-
-def is_one_edit(word: str, target: str) -> bool:
-    """True when ``target`` is one edit of ``word`` (inserted and replacing letters are a-z)."""
-    lw, lt = len(word), len(target)
-    if lt == lw - 1:
-        return any(word[:i] + word[i + 1:] == target for i in range(lw))
-    if lt == lw + 1:
-        return any(target[i] in _AZ and target[:i] + target[i + 1:] == word for i in range(lt))
-    if lt != lw or lw == 0:
+def within_edits(word: str, target: str, edits: int) -> bool:
+    """True when at most ``edits`` (0 to 2) edits turn ``word`` into ``target``.
+
+    Both strings are read from the left; only a difference calls for an edit, and it can
+    only be one that puts the target's next character in place.
+    """
+    at = 0
+    while at < len(word) and at < len(target) and word[at] == target[at]:
+        at += 1
+    word, target = word[at:], target[at:]
+    if word == target:
+        return True
+    if not edits or abs(len(word) - len(target)) > edits:
         return False
-    diffs = [i for i in range(lw) if word[i] != target[i]]
-    if not diffs:
-        return any(c in _AZ for c in target)  # a letter replaced by itself
-    if len(diffs) == 1:
-        return target[diffs[0]] in _AZ
-    i, j = diffs[0], diffs[-1]
-    return len(diffs) == 2 and j == i + 1 and word[i] == target[j] and word[j] == target[i]
+    if word and within_edits(word[1:], target, edits - 1):
+        return True
+    if target and target[0] in _AZ and (within_edits(word, target[1:], edits - 1) or word and within_edits(word[1:], target[1:], edits - 1)):
+        return True
+    if len(word) > 1 and within_edits(word[1] + word[0] + word[2:], target, edits - 1):
+        return True
+    # The third character can come first by a swap after another swap or a deletion.
+    return edits == 2 and len(word) > 2 and target in (word[2] + word[:2] + word[3:], word[2] + word[0] + word[3:])
 
 
 def edit_level(word: str, target: str) -> int | None:
-    """1 when ``target`` is one edit of ``word``, 2 when it is two edits, else None."""
-    if is_one_edit(word, target):
-        return 1
-    return 2 if within_two_edits(word, target) else None
+    """The least number of edits, 1 or 2, that turn ``word`` into another word, else None."""
+    return next((n for n in (1, 2) if within_edits(word, target, n)), None)
 
 
 @F.pandas_udf(T.IntegerType())

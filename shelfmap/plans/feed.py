@@ -12,10 +12,12 @@ from shelfmap.streaming import feed as fs
 FEED = "feed_messages"
 # Key columns that identify one delivered message; redelivered copies share them.
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
+# Files per micro-batch, so that a long backlog comes in steps and watermarks advance.
+FILES_PER_BATCH = 16
 
 
-def _stream(spark, tables_dir, **kw):
-    return fs.feed_stream(spark, table_path(tables_dir, FEED), **kw)
+def _stream(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH, **kw):
+    return fs.feed_stream(spark, table_path(tables_dir, FEED), max_files_per_trigger=max_files_per_trigger, **kw)
 
 
 def stream_source(spark: SparkSession, tables_dir: str, topics=("store-feed", "price-feed")) -> DataFrame:
@@ -41,30 +43,28 @@ def stream_union(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     return spark.read.parquet(sink)
 
 
-def _relay_runs(spark, tables_dir):
-    """Run the counted relay twice on one checkpoint (a stop and a restart)."""
+def _relayed(spark, tables_dir):
+    """The folder of a relay that was stopped after its first batch and started again."""
     sink, ckpt = work_path(spark, "feed_relay"), fs.checkpoint_folder(spark, "feed_relay")
-    runs = [fs.run_to_files(fs.counted_relay(_stream(spark, tables_dir)), sink, ckpt) for _ in range(2)]
-    return sink, runs
+    for max_batches in (1, None):
+        fs.relay_batches(_stream(spark, tables_dir, max_files_per_trigger=1), sink, ckpt, max_batches=max_batches)
+    return sink
 
 
 def message_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, _ = _relay_runs(spark, tables_dir)
-    return spark.read.parquet(sink)
+    return spark.read.parquet(f"{_relayed(spark, tables_dir)}/messages").drop("batch_id")
 
 
 def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, runs = _relay_runs(spark, tables_dir)
-    consumed = fs.observed_totals(runs, "consumed", "consumed")
-    produced = fs.observed_totals(runs, "produced", "produced")
-    return spark.createDataFrame([(consumed, produced)], "consumed bigint, produced bigint")
+    counts = spark.read.parquet(f"{_relayed(spark, tables_dir)}/counts")
+    return counts.agg(F.sum("consumed").alias("consumed"), F.sum("produced").alias("produced"))
 
 
 def stream_checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the feed into a file table, stop, restart from the checkpoint; read the table."""
+    """Ingest the feed into a file table, stop after the first batch, restart from the checkpoint; read the table."""
     sink, ckpt = work_path(spark, "feed_ingest"), fs.checkpoint_folder(spark, "feed_ingest")
-    for _ in range(2):
-        fs.run_to_files(_stream(spark, tables_dir, max_files_per_trigger=1), sink, ckpt)
+    for max_batches in (1, None):
+        fs.run_to_files(_stream(spark, tables_dir, max_files_per_trigger=1), sink, ckpt, max_batches=max_batches)
     return spark.read.parquet(sink)
 
 
@@ -91,10 +91,9 @@ def late_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    deduped = fs.dedupe_redeliveries(_stream(spark, tables_dir), "2 hours")
     sink, ckpt = work_path(spark, "feed_dedupe"), fs.checkpoint_folder(spark, "feed_dedupe")
-    fs.run_to_files(deduped, sink, ckpt)
-    return spark.read.parquet(sink)
+    fs.dedupe_redeliveries(_stream(spark, tables_dir), sink, ckpt, MESSAGE_KEY)
+    return spark.read.parquet(sink).drop("batch_id", "msg_date")
 
 
 def key_value_columns(spark: SparkSession, tables_dir: str, keys=("store", "period", "group", "price")) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,13 +111,13 @@ def _value_sets(lines: DataFrame) -> DataFrame:
     return lines.withColumn("values", F.coalesce(values, F.array().cast("array<string>")))
 
 
-def forest_pipeline(num_trees: int = 80, depth: int = 4, bins: int = 32, vocab_size: int = 1 << 18) -> Pipeline:
-    """Multi-hot values -> label index -> Gini random forest -> decoded label."""
-    cv = CountVectorizer(inputCol="values", outputCol="features", binary=True, vocabSize=vocab_size)
+def forest_pipeline(num_trees: int = 80, depth: int = 4, bins: int = 32, width: int = 1 << 18) -> Pipeline:
+    """Multi-hot values (all of them, hashed to ``width`` features) -> label index -> Gini random forest -> decoded label."""
+    hashed = HashingTF(inputCol="values", outputCol="features", binary=True, numFeatures=width)
     si = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc")
     rf = RandomForestClassifier(featuresCol="features", labelCol="label_idx", numTrees=num_trees, maxDepth=depth,
                                 maxBins=bins, impurity="gini", featureSubsetStrategy="auto", seed=SEED)
-    return Pipeline(stages=[cv, si, rf])
+    return Pipeline(stages=[hashed, si, rf])
 
 
 def fit_forest(train: DataFrame, **kw) -> PipelineModel:
@@ -144,6 +144,7 @@ def rf_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _value_sets(_lines(spark, tables_dir))
     train = lines.where(F.col("label").isNotNull()).persist()
     model = fit_forest(train)
+    train.unpersist()
     write_text(spark, forest_description(model), "forest_model_text")
     # Without a label column the fitted label indexer passes the rows through.
     test = lines.where(F.col("split") == "test").drop("label")
@@ -177,12 +178,17 @@ def description_token_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def word2vec_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = description_token_lists(spark, tables_dir)
-    model = Word2Vec(vectorSize=3, minCount=0, seed=SEED, inputCol="tokens", outputCol="vec").fit(docs)
+def fit_word_vectors(docs: DataFrame, column: str, size: int = 3, min_count: int = 0) -> DataFrame:
+    """Learn word vectors from an array column, trained in as many partitions as the cluster has cores."""
+    model = Word2Vec(vectorSize=size, minCount=min_count, seed=SEED, inputCol=column, outputCol="_vector",
+                     numPartitions=docs.sparkSession.sparkContext.defaultParallelism).fit(docs)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def word2vec_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fit_word_vectors(description_token_lists(spark, tables_dir), "tokens")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the naive Bayes jobs.
 
@@ -233,7 +239,9 @@ SELECT line_id, idx.idx AS prediction_id, prediction FROM pred JOIN idx ON pred.
 """
 
 
-def word2vec_synonyms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k nearest description words of every vocabulary word by learned word vectors."""
-    vectors = word2vec_fit(spark, tables_dir)
-    return md.cosine_top_k(vectors, vectors.select(F.col("word").alias("probe")), k)
+def word2vec_synonyms(spark: SparkSession, tables_dir: str, k: int = 10, n_probes: int = 100) -> DataFrame:
+    """The k nearest description words of the ``n_probes`` most frequent ones by learned word vectors."""
+    docs = description_token_lists(spark, tables_dir)
+    counts = docs.select(F.explode("tokens").alias("probe")).groupBy("probe").count()
+    probes = counts.orderBy(F.desc("count"), "probe").limit(n_probes).select("probe")
+    return md.cosine_top_k(fit_word_vectors(docs, "tokens"), probes, k)

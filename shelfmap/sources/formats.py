@@ -42,7 +42,9 @@ def _codec(codec: str | None) -> str:
 
 
 def _csv_read_options(spark_reader, extra: dict):
-    opts = {k: v for k, v in LOSSLESS_CSV.items() if v is not None}
+    # Nothing between delimiters is null, and quotes around nothing are an empty string.  The
+    # reader can only tell them apart if nulls get a name that no value has.
+    opts = {k: v for k, v in LOSSLESS_CSV.items() if v is not None} | {"emptyValue": "", "nullValue": "\x00null\x00"}
     opts.update({k: v for k, v in extra.items() if v is not None})
     return spark_reader.options(**opts)
 
@@ -63,7 +65,8 @@ def whole_text_scan(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     located = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    return located.select("path", F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("group"), "text")
+    folder = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)  # percent-encoded, but with a plain +
+    return located.select("path", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("group"), "text")
 
 
 def text_sink(df: DataFrame, path: str, mode: str = "brackets", sep: str = ",") -> None:
@@ -120,7 +123,8 @@ def csv_scan_lenient(spark: SparkSession, path: str) -> DataFrame:
     def field(i):
         return F.coalesce(F.get(parts, i), F.lit(""))
 
-    floats = [F.coalesce(field(i).try_cast("float"), F.lit(0.0).cast("float")) for i in (3, 4, 5)]
+    decimal = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+    floats = [F.coalesce(F.when(field(i).rlike(decimal), field(i).try_cast("float")), F.lit(0.0).cast("float")) for i in (3, 4, 5)]
     ints = [
         F.coalesce(F.when(field(i).rlike(r"^[+-]?[0-9]+$"), field(i).try_cast("int")), F.lit(0))
         for i in (6, 7)
@@ -131,9 +135,7 @@ def csv_scan_lenient(spark: SparkSession, path: str) -> DataFrame:
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of the first file (by name) under ``path``."""
-    files = spark.read.text(path).select(F.col("_metadata.file_path").alias("f"))
-    first_file = files.agg(F.min("f")).first()[0]
-    return spark.read.text(first_file).first()["value"]
+    return spark.read.text(min(spark.read.text(path).inputFiles())).first()["value"]
 
 
 def csv_scan_header_strings(spark: SparkSession, path: str) -> DataFrame:
@@ -153,17 +155,17 @@ def csv_positional_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFr
     return spark.read.parquet(dst)
 
 
-def csv_sink(df: DataFrame, path: str, header: bool = True, codec: str | None = None) -> None:
+def csv_sink(df: DataFrame, path: str, header: bool = True, codec: str | None = None, sep: str = ",") -> None:
     """CSV with a header and optional compression, written losslessly (see ``LOSSLESS_CSV``)."""
     opts = {k: v for k, v in LOSSLESS_CSV.items() if v is not None and k != "multiLine"}
-    df.write.mode("errorifexists").options(**opts).option("header", header).option(
+    df.write.mode("errorifexists").options(**opts).option("header", header).option("sep", sep).option(
         "compression", _codec(codec)
     ).csv(path)
 
 
-def csv_read_back(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def csv_read_back(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ",") -> DataFrame:
     """Read a folder written by :func:`csv_sink` with its schema."""
-    return _csv_read_options(spark.read.schema(schema), {"header": str(header).lower()}).csv(path)
+    return _csv_read_options(spark.read.schema(schema), {"header": str(header).lower(), "sep": sep}).csv(path)
 
 
 # ---------------------------------------------------------------------------
@@ -180,24 +182,26 @@ def parquet_sink(df: DataFrame, path: str, codec: str | None = "zstd") -> None:
 
 
 def format_convert(spark: SparkSession, src: str, dst: str, in_fmt: str, out_fmt: str,
-                   schema: T.StructType | None = None, header: bool = True, codec: str | None = None) -> DataFrame:
+                   schema: T.StructType | None = None, header: bool = True, codec: str | None = None,
+                   sep: str = ",", infer: bool = True) -> DataFrame:
     """Convert between CSV and Parquet folders (format names ignore case) and read the result.
 
     An unknown format name raises before anything is written; an existing target
-    path makes the write fail and stays unchanged.
+    path makes the write fail and stays unchanged.  CSV is read and written with the
+    delimiter ``sep``; without a schema its types are inferred, or all strings.
     """
     fin = CONVERTIBLE_FORMATS.get(str(in_fmt).lower())
     fout = CONVERTIBLE_FORMATS.get(str(out_fmt).lower())
     if fin is None or fout is None:
         raise ValueError(f"unknown format: {in_fmt if fin is None else out_fmt}")
     if fin == "csv":
-        reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
-        df = _csv_read_options(reader, {"header": str(header).lower()}).csv(src)
+        reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", str(infer).lower())
+        df = _csv_read_options(reader, {"header": str(header).lower(), "sep": sep}).csv(src)
     else:
         df = spark.read.parquet(src)
     if fout == "csv":
-        csv_sink(df, dst, header=header, codec=codec)
-        return csv_read_back(spark, dst, schema or df.schema, header)
+        csv_sink(df, dst, header=header, codec=codec, sep=sep)
+        return csv_read_back(spark, dst, schema or df.schema, header, sep)
     parquet_sink(df, dst, codec=codec)
     return spark.read.parquet(dst)
 

@@ -70,8 +70,9 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def run_to_files(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
                  processing_time: str | None = None, output_mode: str = "append",
-                 options: dict | None = None) -> StreamingQuery:
-    """Start a checkpointed sink and wait until all available input is processed.
+                 options: dict | None = None, max_batches: int | None = None) -> StreamingQuery:
+    """Start a checkpointed sink and wait until all available input is processed, or stop
+    it once ``max_batches`` micro-batches are done; a later run goes on from there.
 
     File formats write under ``sink``; for a broker sink (``fmt="kafka"``) pass its
     options (``kafka.bootstrap.servers``, an optional default ``topic``) in ``options``.
@@ -82,7 +83,9 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
     writer = writer.outputMode(output_mode)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
-    if processing_time:
+    if max_batches:
+        stop_after(query, max_batches)
+    elif processing_time:
         query.processAllAvailable()
         query.stop()
     else:
@@ -90,6 +93,13 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
     return query
 
 
+def stop_after(query: StreamingQuery, batches: int) -> None:
+    """Stop a query once it has finished a number of micro-batches, or when it ends before."""
+    while not query.awaitTermination(0.05):
+        if sum(p.numInputRows > 0 for p in query.recentProgress) >= batches:
+            return query.stop()
+
+
 def payload_text(col: str = "msg_value") -> Column:
     return F.decode(F.col(col), "UTF-8")
 
@@ -143,21 +153,24 @@ def relay_messages(stream: DataFrame, suffix: str = "out") -> DataFrame:
     return stream.select(topic.alias("topic"), F.col("msg_value").alias("key"), F.col("msg_value").alias("value"))
 
 
-def counted_relay(stream: DataFrame, suffix: str = "out") -> DataFrame:
-    """The relay with ``consumed`` and ``produced`` counts observed on every micro-batch."""
-    consumed = stream.observe("consumed", F.count(F.lit(1)).alias("consumed"))
-    return relay_messages(consumed, suffix).observe("produced", F.count(F.lit(1)).alias("produced"))
-
+def relay_batches(stream: DataFrame, sink: str, checkpoint: str, suffix: str = "out", max_batches: int | None = None) -> StreamingQuery:
+    """Relay every message to ``sink/messages`` and keep each batch's counts in ``sink/counts``.
 
-def observed_totals(queries: list[StreamingQuery], name: str, metric: str) -> int:
-    """Sum an observed metric over every micro-batch of the given query runs."""
-    total = 0
-    for q in queries:
-        for progress in q.recentProgress:
-            row = progress.observedMetrics.get(name)
-            if row is not None and progress.numInputRows > 0:
-                total += row[metric]
-    return total
+    Both are stored under the batch's id, so a batch that is repeated after a failure or a
+    restart counts once.
+    """
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        write_batch(relay_messages(batch, suffix), f"{sink}/messages", batch_id)
+        written = batch.sparkSession.read.parquet(f"{sink}/messages/batch_id={batch_id}")
+        counts = batch.agg(F.count("*").alias("consumed")).crossJoin(written.agg(F.count("*").alias("produced")))  # one row each
+        write_batch(counts, f"{sink}/counts", batch_id)
+
+    query = stream.writeStream.foreachBatch(relay).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    if max_batches:
+        stop_after(query, max_batches)
+    else:
+        query.awaitTermination()
+    return query
 
 
 # ---------------------------------------------------------------------------
@@ -233,11 +246,25 @@ def final_from_updates(spark: SparkSession, sink: str, key: list[str], value: st
     return latest
 
 
-def dedupe_redeliveries(stream: DataFrame, watermark: str) -> DataFrame:
-    """Drop redelivered copies by (topic, partition, offset) with state bounded by the watermark."""
-    return stream.withWatermark("msg_ts", watermark).dropDuplicatesWithinWatermark(
-        ["topic", "msg_partition", "msg_offset"]
-    )
+def dedupe_redeliveries(stream: DataFrame, sink: str, checkpoint: str, key: list[str], ts: str = "msg_ts") -> StreamingQuery:
+    """Write each message once, however late it or its copies arrive.
+
+    Copies share ``key`` and the message time.  A batch is compared with what earlier batches
+    have written for the dates it touches, so nothing is kept in memory between batches and
+    no late message is lost.
+    """
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(key).withColumn("msg_date", F.coalesce(F.to_date(ts).cast("string"), F.lit("none")))
+        if batch_id:
+            dates = [r[0] for r in rows.select("msg_date").distinct().collect()]  # one row per day in the batch
+            written = batch.sparkSession.read.schema(rows.schema.add("batch_id", "long")).parquet(sink)
+            written = written.where((F.col("batch_id") < batch_id) & F.col("msg_date").isin(dates)).select(*(F.col(k).alias(f"_{k}") for k in key))
+            rows = rows.join(written, reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key)), "left_anti")
+        rows.write.mode("overwrite").partitionBy("msg_date").parquet(f"{sink}/batch_id={batch_id}")
+
+    query = stream.writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 # ---------------------------------------------------------------------------

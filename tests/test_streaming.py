@@ -73,3 +73,38 @@ def test_union_per_topic_keeps_messages_without_topic(spark, sf001, tmp_path):
     fs.run_to_files(fs.union_streams(streams, 3), sink, ckpt)
     cols = ["topic", "msg_offset", "msg_value"]
     assert _rows(spark.read.parquet(sink), cols) == _rows(spark.read.parquet(source), cols)
+
+
+def _in_files(feed, path, n):
+    """The feed as ``n`` files, in order of delivery by message time."""
+    for i, part in enumerate(feed.randomSplit([1.0] * n, 5)):
+        part.coalesce(1).write.mode("append").parquet(str(path))
+
+
+def test_relay_counts_every_batch_across_a_stop(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "feed_messages")
+    _in_files(feed, tmp_path / "in", 5)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)  # fewer than there are batches
+    try:
+        for stop in (1, None):
+            stream = fs.feed_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+            fs.relay_batches(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_batches=stop)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    counts = spark.read.parquet(str(tmp_path / "out" / "counts"))
+    assert counts.count() == 5
+    assert counts.agg(F.sum("consumed"), F.sum("produced")).first() == (feed.count(), feed.count())
+    assert spark.read.parquet(str(tmp_path / "out" / "messages")).count() == feed.count()
+
+
+def test_redeliveries_are_dropped_and_late_messages_kept(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "feed_messages")
+    # Made up for the test: the oldest messages come last, days behind, and others come again.
+    late = feed.orderBy("msg_ts").limit(20)
+    rest = feed.exceptAll(late)
+    for part in (rest, rest.limit(100), late):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = fs.feed_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    key = ["topic", "msg_partition", "msg_offset"]
+    fs.dedupe_redeliveries(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), key)
+    assert _rows(spark.read.parquet(str(tmp_path / "out")), key) == _rows(feed.dropDuplicates(key), key)

@@ -15,7 +15,7 @@ from shelfmap.operators import alignment as al
 from shelfmap.operators import models as md
 from shelfmap.operators import relational as rel
 from shelfmap.operators import text as tops
-from shelfmap.operators.spelling import spell_correct, within_two_edits
+from shelfmap.operators.spelling import spell_correct, within_edits
 from shelfmap.sources import formats as fmt
 from shelfmap.streaming import feed as fs
 
@@ -133,8 +133,8 @@ def test_spelling_matches_brute_force(spark):
 
 
 def test_two_edit_check():
-    assert within_two_edits("barnd", "brand") and within_two_edits("brd", "brand")
-    assert not within_two_edits("zzzzz", "brand")
+    assert within_edits("barnd", "brand", 2) and within_edits("brd", "brand", 2)
+    assert not within_edits("zzzzz", "brand", 2)
 
 
 def test_row_index_is_gap_free_and_partition_independent(spark):
@@ -242,17 +242,16 @@ def test_naive_bayes_closed_form(spark):
     assert preds[12] == "A"  # no tokens: the larger prior
 
 
-def test_one_edit_check_matches_edit_sets():
-    from shelfmap.operators.spelling import is_one_edit
-
+def test_edit_checks_match_edit_sets():
     rng = random.Random(3)
-    for _ in range(300):
+    for _ in range(60):
         w = "".join(rng.choice("abé_") for _ in range(rng.randint(0, 5)))
-        d = "".join(rng.choice("abé_") for _ in range(rng.randint(0, 5)))
-        assert is_one_edit(w, d) == (d in _edits(w)), (w, d)
-    for w in ["ab", "ba", "a", ""]:
-        for d in _edits(w):
-            assert is_one_edit(w, d), (w, d)
+        one = _edits(w)
+        two = set(itertools.chain.from_iterable(_edits(x) for x in one))
+        others = {"".join(rng.choice("abé_") for _ in range(rng.randint(0, 6))) for _ in range(50)}
+        for d in {w} | one | set(rng.sample(sorted(two), 50)) | others:
+            assert within_edits(w, d, 1) == (d == w or d in one), (w, d)
+            assert within_edits(w, d, 2) == (d == w or d in one or d in two), (w, d)
 
 
 def test_period_labels_ignore_session_zone(spark):
@@ -313,3 +312,55 @@ def test_hierarchy_level_columns_ignore_case_and_reject_unknown_levels(spark):
     )
     with pytest.raises(ValueError, match="name no column"):
         hierarchy_level_columns(bad)
+
+
+def test_csv_keeps_every_string(spark, tmp_path):
+    from shelfmap.sources import formats as fmt
+
+    # Made-up strings that a careless CSV round trip would change.
+    odd = ["", None, " padded ", 'say "hi"', "two\nlines", "a,b;c", '""', "\\"]
+    df = spark.createDataFrame(list(enumerate(odd)), "id int, value string")
+    for sep in (",", ";"):
+        path = str(tmp_path / f"csv-{ord(sep)}")
+        fmt.csv_sink(df, path, sep=sep)
+        assert dict(map(tuple, fmt.csv_read_back(spark, path, df.schema, sep=sep).collect())) == dict(enumerate(odd))
+        back = fmt.format_convert(spark, path, f"{path}-parquet", "csv", "parquet", schema=df.schema, sep=sep)
+        assert dict(map(tuple, back.collect())) == dict(enumerate(odd))
+
+
+def test_csv_scan_infers_types(spark, tmp_path):
+    from shelfmap.sources import formats as fmt
+
+    spark.createDataFrame([(1, "a", 1.5)], "n int, s string, x double").write.csv(str(tmp_path / "in"), header=True)
+    got = fmt.csv_scan(spark, str(tmp_path / "in"))
+    assert got.dtypes == [("n", "int"), ("s", "string"), ("x", "double")] and got.first() == (1, "a", 1.5)
+
+
+def test_lenient_numbers_are_plain_decimals(spark, tmp_path):
+    from shelfmap.sources import formats as fmt
+
+    (tmp_path / "in.csv").write_text("a,b,c,NaN,1f,0x1p3,1,x\na,b,c,-1.5,2e3,.5,7,8\n")
+    got = sorted(tuple(r)[3:] for r in fmt.csv_scan_lenient(spark, str(tmp_path / "in.csv")).collect())
+    assert got == [(-1.5, 2000.0, 0.5, 7, 8), (0.0, 0.0, 0.0, 1, 0)]
+
+
+def test_whole_text_group_is_the_folder_name(spark, tmp_path):
+    from shelfmap.sources import formats as fmt
+
+    folder = tmp_path / "A+B é 50%"
+    folder.mkdir()
+    (folder / "x.txt").write_text("text")
+    assert [r["group"] for r in fmt.whole_text_scan(spark, str(tmp_path)).collect()] == ["A+B é 50%"]
+
+
+def test_holdout_error_counts_wrong_predictions(spark):
+    rows = spark.createDataFrame([("A", "A"), ("A", "B"), ("B", "B"), ("B", "B")], "label string, prediction string")
+    assert tuple(md.holdout_error(rows).first()) == (0.25, 0.75)
+
+
+def test_equal_class_scores_go_to_the_smaller_label(spark):
+    lines = spark.createDataFrame([(1, "B"), (2, "A")], "doc long, label string")
+    tokens = spark.createDataFrame([(1, "x"), (2, "x")], "doc long, token string")
+    model = md.NaiveBayesModel.fit(lines, tokens)
+    many = spark.createDataFrame([(7, "x")] * 50, "doc long, token string")
+    assert model.predict(spark.createDataFrame([(7,)], "doc long"), many).first()["prediction"] == "A"
