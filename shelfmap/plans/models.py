@@ -111,7 +111,7 @@ def _value_sets(lines: DataFrame) -> DataFrame:
     return lines.withColumn("values", F.coalesce(values, F.array().cast("array<string>")))
 
 
-def forest_pipeline(num_trees: int = 80, depth: int = 4, bins: int = 32, width: int = 1 << 18) -> Pipeline:
+def forest_pipeline(num_trees: int = 80, depth: int = 4, bins: int = 32, width: int = 1 << 12) -> Pipeline:
     """Multi-hot values (all of them, hashed to ``width`` features) -> label index -> Gini random forest -> decoded label."""
     hashed = HashingTF(inputCol="values", outputCol="features", binary=True, numFeatures=width)
     si = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc")
