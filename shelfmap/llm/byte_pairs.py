@@ -1,22 +1,37 @@
-"""Byte-level BPE: texts to token ids and back, by a file of ranked byte strings."""
+"""Byte-level BPE: texts to token ids and back, by a file of ranked byte strings.
+
+Tasks split their texts and number the distinct words of each few megabytes.  Spark's
+higher-order functions then fold the ranked merges over the bytes of each distinct word,
+and every text gathers the ids of its words from the same row, so nothing is shuffled.
+"""
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmap.llm.segments import SegmentTable, encoded_slices
+from shelfmap.llm.byte_text import text_slices
+from shelfmap.llm.segments import SegmentTable
 from shelfmap.sources.tables import read_table
 
 #: How texts are split before merging; published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Bytes of text whose distinct words are merged together; a longer text is handled alone.
+GROUP_BYTES = 16 << 20
+#: Words of more bytes than this are merged by tiktoken: a fold's work grows with the square of the length.
+LONG_WORD = 128
+#: Small maps that hold the merges: Spark looks up a map's keys one after the other.
+MERGE_MAPS = 65_521
+#: Ids are below this; two neighbours make the key ``left * ID_LIMIT + right``.
+ID_LIMIT = 1 << 31
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -25,34 +40,88 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
 
 
+def merge_maps(ranks: dict[bytes, int]) -> Column:
+    """A literal array of maps from the key of two neighbouring ids to the id they merge into."""
+    maps: list[dict[int, int]] = [{} for _ in range(MERGE_MAPS)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                key = left * ID_LIMIT + right
+                maps[key % MERGE_MAPS][key] = rank
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
+
+
+def merged(word: Column, merges: Column) -> Column:
+    """Merge a word's ids (longs), two neighbours at a time, lowest rank first and leftmost among equals."""
+    def rank(left: Column, right: Column) -> Column:
+        key = left * F.lit(ID_LIMIT) + right
+        return F.get(merges, key % F.lit(MERGE_MAPS))[key]
+
+    def joined(ids: Column, best: Column) -> Column:
+        """Put the best pair's id in the place of its left part and leave out its right part."""
+        at, merged_id = best % F.lit(ID_LIMIT), F.shiftright(best, 31)
+        return F.filter(F.transform(ids, lambda x, i: F.when(i == at, merged_id).when(i != at + 1, x)), lambda x: x.isNotNull())
+
+    def step(ids: Column, _: Column) -> Column:
+        best = F.array_min(F.transform(ids, lambda left, i: rank(left, F.get(ids, i + 1)) * F.lit(ID_LIMIT) + i))
+        return F.transform(F.array(best), lambda b: F.when(b.isNull(), ids).otherwise(joined(ids, b)))[0]  # an array of one, so that the search runs once
+
+    return F.aggregate(word, word, step)
+
+
+def _numbered_words(ranks: dict[bytes, int]):
+    """Rows of texts as the numbers of their words, with the ids that each distinct word starts from."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
+        import tiktoken
+
+        split = regex.compile(SPLIT_PATTERN).findall
+        whole = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        single = [ranks.get(bytes([b])) for b in range(256)]
+
+        def first_ids(word: str) -> list[int]:
+            data = word.encode()
+            if data in ranks:
+                return [ranks[data]]
+            return whole.encode_ordinary(word) if len(data) > LONG_WORD else [single[b] for b in data]
+
+        for batch in batches:
+            texts = batch.column(1).fill_null("")
+            for row, end, _, _ in text_slices(texts, GROUP_BYTES):
+                words: dict[str, int] = {}
+                table = SegmentTable(lambda segments: [[words.setdefault(w, len(words)) for w in split(s)] for s in segments])
+                numbers, counts = table.encoded(texts[row:end].to_pylist())
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                texts_of = pa.StructArray.from_arrays([batch.column(0)[row:end], pa.ListArray.from_arrays(offsets, pa.array(numbers, pa.int32()))], ["id", "words"])
+                starts = pa.array([first_ids(w) for w in words], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), texts_of),
+                                                  pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), starts)], ["texts", "words"])
+    return run
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids", id_col: str = "doc_id") -> DataFrame:
     """Encode every text: ``id_col, ids_col``, one row per input row.
 
     Each match of the split pattern is merged on its own, lowest rank first.  There are no
     special tokens: their strings are ordinary text.  Null and empty texts have no ids.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        coding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        table = SegmentTable(lambda segments: [coding.encode_ordinary(s) for s in segments])
-        for batch in batches:
-            for row, end, ids, counts in encoded_slices(table, batch.column(1)):
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], ["id", "ids"])
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "id long, ids array<int>").toDF(id_col, ids_col)
+    groups = rows.mapInArrow(_numbered_words(ranks), "texts array<struct<id: long, words: array<int>>>, words array<array<bigint>>")
+    merges = merge_maps(ranks)
+    encoded = F.transform("words", lambda w: F.when(F.size(w).between(2, LONG_WORD), merged(w, merges)).otherwise(w)).cast("array<array<int>>")
+    gather = lambda ids: F.transform("texts", lambda t: F.struct(t["id"].alias("id"), F.flatten(F.transform(t["words"], lambda w: F.get(ids, w))).alias("ids")))
+    return groups.select(F.inline(F.transform(F.array(encoded), gather)[0])).toDF(id_col, ids_col)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """Add the bytes that each row's ids stand for; null counts as no ids."""
-    pieces = {rank: piece for piece, rank in ranks.items()}
-
-    @F.pandas_udf("binary")
-    def joined(column):
-        return column.map(lambda ids: b"" if ids is None else b"".join(map(pieces.__getitem__, ids.tolist())))
-
-    return encoded.withColumn(bytes_col, joined(F.col(ids_col)))
+    pieces = [""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece.decode("latin-1")  # a character for each byte
+    table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+    joined = F.array_join(F.transform(F.coalesce(ids_col, F.array().cast("array<int>")), lambda i: F.get(table, i)), "")
+    return encoded.withColumn(bytes_col, F.encode(joined, "ISO-8859-1"))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
