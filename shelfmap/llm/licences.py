@@ -39,6 +39,23 @@ def word_pairs(text: Column) -> Column:
         F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", F.get(w, i), word)))))
 
 
+def telling_words(templates: list[list[str]], min_dice_pct: int) -> list[str]:
+    """Words of which every text that matches one of the templates (word pairs each) has at least one.
+
+    A match shares d / (200 - d) of a template's pairs or more.  The longest words are taken
+    until a text without any of them would lack too many pairs.
+    """
+    found = set()
+    for pairs in templates:
+        lacking, may_lack = set(), len(pairs) * (1 - min_dice_pct / (200 - min_dice_pct))
+        for word in sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w)):
+            if len(lacking) > may_lack:
+                break
+            found.add(word)
+            lacking |= {p for p in pairs if word in p.split(" ")}
+    return sorted(found)
+
+
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text",
                     min_dice_pct: int = 85) -> DataFrame:
     """Find the lines and paragraphs that say what a licence template says.
@@ -64,10 +81,13 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     known = F.array(*(F.lit(p) for p in sorted({p for t in sized for p in t["pairs"]}))).cast("array<string>")
     candidates = F.array(*(F.struct(F.lit(t["licence"]).alias("licence"), F.array(*map(F.lit, t["pairs"])).alias("pairs")) for t in sized)) if sized else None
 
+    # Few texts and lines have a telling word; only these are split into words.
+    telling = lambda c: F.lower(c).rlike("|".join(telling_words([t["pairs"] for t in sized], d)))
     text = F.col(text_col).cast("string")
     units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
     least_chars = int(2 * sized_bounds[0])  # two words of a letter each make a pair
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(units).alias("notice")).where(F.length("notice") > least_chars)
+    rows = docs.where(telling(text)).select(F.col(id_col).cast("long").alias("doc_id"), F.explode(units).alias("notice"))
+    rows = rows.where((F.length("notice") > least_chars) & telling(F.col("notice")))
     # A unit can only match if enough words are left between its separators.
     rows = rows.withColumn("n_words", F.size(F.split("notice", r"[^\p{L}\p{N}]+")))
     rows = rows.where((F.col("n_words") > sized_bounds[0]))

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -135,6 +136,27 @@ def test_byte_pairs_round_trip_as_the_library(docs, texts):
     assert got == {i: (coding.encode_ordinary(text), text.encode()) for i, text in texts.items()}
 
 
+def test_words_of_any_length_are_merged_alike(spark):
+    import tiktoken
+
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    coding = tiktoken.Encoding("whole", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    long = byte_pairs.LONG_WORD
+    texts = {i: t for i, t in enumerate(["x" * (long - 1), "ab" * long, "-" * 9000, "é" * long, "aaaa aaaaa  aaaaaa", "banana" * 20, " \u3000\x85 z", "字" * 50])}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert by_id(byte_pairs.encode_texts(rows, ranks), "ids") == {i: coding.encode_ordinary(t) for i, t in texts.items()}
+
+
+def test_every_licence_match_has_a_telling_word():
+    pairs = [["a bb", "bb ccc", "ccc d", "d e", "e f"], ["licensed freely"]]
+    telling = set(licences.telling_words(pairs, 85))
+    for template in pairs:
+        for size in range(1, len(template) + 1):
+            for kept in combinations(template, size):
+                if 200 * size >= 85 * (size + len(template)):  # the best Dice that these pairs allow
+                    assert telling & {w for p in kept for w in p.split(" ")}
+
+
 def test_packed_ids_come_back():
     rng = np.random.default_rng(0)
     for bits in (1, 7, 16, 17, 32):
