@@ -67,7 +67,7 @@ def merged(word: Column, merges: Column) -> Column:
         best = F.array_min(F.transform(ids, lambda left, i: rank(left, F.get(ids, i + 1)) * F.lit(ID_LIMIT) + i))
         return F.transform(F.array(best), lambda b: F.when(b.isNull(), ids).otherwise(joined(ids, b)))[0]  # an array of one, so that the search runs once
 
-    return F.aggregate(word, word, step)
+    return F.aggregate(F.slice(word, 2, F.size(word)), word, step)  # one merge fewer than ids at most
 
 
 def _numbered_words(ranks: dict[bytes, int]):
