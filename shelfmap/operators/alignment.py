@@ -110,15 +110,15 @@ def best_by(df: DataFrame, key: str | list[str], order: list[Column], keep: list
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
-# Bits of a packed candidate key reserved for the dictionary rank of (term, dimension).
-_RANK_BITS = 24
+# Bits of a packed candidate key for the dictionary rank of (term, dimension); 1e9 * 2^33 still fits a long.
+_RANK_BITS = 33
 
 
 def best_cosine_terms(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per name, the (dimension, term, score) with the highest 9-place score, ties to the
     smaller term, then the smaller dimension.
 
-    The ordering is packed into one long, (1e9 - rounded score) * 2^24 + rank of
+    The ordering is packed into one long, (1e9 - rounded score) * 2^33 + rank of
     (term, dimension) in the dictionary, so the pick is ``min`` and ``min_by`` over
     fixed-width values: a hash aggregate combined map-side, with no sort of the pairs.
     """
