@@ -242,6 +242,19 @@ def test_fuzzy_passages_find_changed_copies(spark):
     assert found[0]["start_word"] <= 30 and found[0]["end_word"] >= 95 and found[0]["n_equal_words"] >= 65
 
 
+def test_common_phrases_do_not_hide_a_shared_passage(spark):
+    rng = random.Random(5)
+    fresh = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n)]
+    passage, quoted = fresh(60), fresh(60)
+    # Each run of five words is in one of the first six documents, and a part of the other passage in the next.
+    rows = [(k + 1, " ".join(w for i in range(k, 56, 6) for w in fresh(9) + passage[i: i + 5])) for k in range(6)]
+    rows += [(7, " ".join(fresh(20) + quoted[:40] + fresh(20)))]
+    rows += [(i, " ".join(fresh(30) + text + fresh(30))) for i, text in ((8, passage), (9, passage), (10, quoted), (11, quoted))]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r["doc_id"], r["first_id"]) for r in found if r["n_equal_words"] >= 60}
+    assert whole == {(9, 8), (11, 10)}
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "licensed under cc by-nc 4.0"), (3, "The licence of the old bridge was lost."),
             (4, None), (5, ""), (6, "Licensed under the Apache License, Version 2.0. " + "Other words follow here. " * 30)]
