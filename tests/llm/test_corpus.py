@@ -255,6 +255,21 @@ def test_common_phrases_do_not_hide_a_shared_passage(spark):
     assert whole == {(9, 8), (11, 10)}
 
 
+def test_fuzzy_passages_with_words_changed_at_random(spark):
+    rng = random.Random(6)
+    fresh = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n)]
+    rows, copies = [], set()
+    for i in range(0, 120, 2):
+        passage = fresh(50)
+        changed = rng.sample(range(50), (5, 7, 10)[i // 2 % 3])
+        rows += [(i, " ".join(fresh(40) + passage + fresh(40))), (i + 1, " ".join(fresh(30) + [fresh(1)[0] if k in changed else w for k, w in enumerate(passage)] + fresh(50)))]
+        copies.add((i + 1, i))
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {(r["doc_id"], r["first_id"]) for r in found}
+    assert got <= copies and len(got) >= 0.95 * len(copies)
+    assert all(r["end_word"] - r["start_word"] >= 50 and r["n_equal_words"] >= 40 for r in found)
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "licensed under cc by-nc 4.0"), (3, "The licence of the old bridge was lost."),
             (4, None), (5, ""), (6, "Licensed under the Apache License, Version 2.0. " + "Other words follow here. " * 30)]
