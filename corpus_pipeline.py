@@ -21,8 +21,10 @@ from shelfmap.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return docs.join(quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
+    others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
+    kept = quality_rules(docs, other_cols=others).where("kept")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

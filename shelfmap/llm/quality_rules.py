@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmap.llm.storage import saved
+from shelfmap.llm.storage import narrow_side, saved
 from shelfmap.llm.words import SPACES, source_key, words
 from shelfmap.sources.tables import read_table
 
@@ -36,47 +36,58 @@ def normalised_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
 
 
+def line_chars(text: Column) -> Column:
+    """Number of characters in the lines of a text that have words."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    return F.length(F.array_join(lines, "")).cast("long")
+
+
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", min_words: int = 20,
-                  max_repeat_pct: int = 30, min_line_docs: int = 10, max_line_pct: int = 10, min_left_pct: int = 50) -> DataFrame:
-    """Measure every document and reject the short, the repetitive and the depleted ones.
+                  max_repeat_pct: int = 30, min_line_docs: int = 10, max_line_pct: int = 10, min_left_pct: int = 50,
+                  other_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Measure every document, remove its host's boilerplate and reject the short, the repetitive and the depleted ones.
 
     A line that more than ``max_line_pct`` per cent of a host's documents contain, and at
     least ``min_line_docs`` of them, is the host's boilerplate.  Lines are compared by the
     hash of their normalised form, and documents with equal texts count once.  A document is
     depleted if less than ``min_left_pct`` per cent of its characters are in other lines.
 
-    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept`` for every input row: ``base_failed`` if it has fewer than
+    Returns ``doc_id, text, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, kept`` and the ``other_cols`` for every input row.  ``text`` is without the
+    boilerplate lines (empty for null); the measures are of the whole text.  ``base_failed`` if it has fewer than
     ``min_words`` words, or over ``max_repeat_pct`` per cent of them in repeated 8-word
     windows.  Null and empty texts have no words and fail.  Rows without a host form one
     host.  Rows that repeat an id are measured one by one.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), source_key(F.col(host_col)).alias("host"), text.alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), source_key(F.col(host_col)).alias("host"), text.alias("text"),
+                       F.struct(F.lit(0), *other_cols).alias("others"))
+    hashed = saved(rows.select("host", F.xxhash64("text").alias("content"),
+                               F.transform(F.split("text", "\n"), lambda line: F.xxhash64(normalised_line(line))).alias("lines")))
     rows = rows.select("*", words(F.col("text")).alias("words"),
                        F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0).alias("lines"))
     windows = F.when(F.size("words") >= WINDOW, F.transform(F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)),
                                                             lambda i: F.xxhash64(F.slice("words", i, WINDOW)))).otherwise(F.array().cast("array<bigint>"))
     rows = rows.select("*", windows.alias("windows"), F.array_distinct("lines").alias("different"))
-    measured = saved(rows.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("content"),
+    measured = rows.select(
+        "doc_id", "host", "text", "others", F.xxhash64("text").alias("content"),
         F.size("words").cast("long").alias("n_words"), F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size("different")).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.transform("lines", lambda line: F.struct(F.xxhash64(normalised_line(line)).alias("line"), F.length(line).alias("chars"))).alias("lines")))
+        repeated_window_words(F.col("windows")).cast("long").alias("n_repeat_words"))
 
-    each = measured.select("row", "host", "content", F.explode("lines").alias("l")).select("row", "host", "content", "l.line", "l.chars")
-    texts = measured.groupBy("host", "content").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("texts"))
+    each = hashed.select("host", "content", F.posexplode("lines").alias("at", "line"))
+    texts = hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     common = (each.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
               .where(F.col("n") >= min_line_docs).join(texts, "host").where(f"100 * n > {max_line_pct} * texts").select("host", "line"))
-    lost = each.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("lost"))
-    all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
+    lost = narrow_side(saved(each.join(common, ["host", "line"]).groupBy("host", "content").agg(F.collect_set("at").alias("lost"))))
+    own = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("lost", i))
+    cleaned = measured.join(lost, ["host", "content"], "left").withColumn("own", F.when(F.col("lost").isNotNull(), F.array_join(own, "\n")))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    depleted = 100 * (all_chars - F.coalesce("lost", F.lit(0))) < min_left_pct * all_chars
-    return measured.join(lost, "row", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"))
+    depleted = F.coalesce(100 * line_chars(F.col("own")) < min_left_pct * line_chars(F.col("text")), F.lit(False))
+    return cleaned.select(
+        "doc_id", F.coalesce("own", "text").alias("text"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"), *(F.col("others")[name].alias(name) for name in other_cols))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfmap.llm import byte_pairs, fuzzy_passages, language, licences, mixing, quality_rules, repeated_passages, token_blocks
 from shelfmap.llm.components import connected_components
 from shelfmap.llm.exact_duplicates import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups, exact_duplicates
@@ -224,6 +225,18 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert got == {i: i != 99 for i, _, _ in rows}
 
 
+def test_boilerplate_lines_are_removed(spark):
+    # Invented pages of one host that share a banner.
+    own = [" ".join(f"{chr(97 + i)}{chr(97 + k)}" for k in range(25)) for i in range(20)]
+    rows = [(i, f"{text}\nAccept all cookies\n\nEnd of {text}", "h", "en", 0) for i, text in enumerate(own)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars int")
+    left = {i: f"{text}\n\nEnd of {text}" for i, text in enumerate(own)}
+    assert by_id(quality_rules.quality_rules(pages, max_repeat_pct=100), "text") == left
+    rows = [(i, f"{text}\nAccept all cookies", "h", "en", 0) for i, text in enumerate(own)]
+    passed_on = corpus_pipeline.good_documents(spark, spark.createDataFrame(rows, pages.schema), "")
+    assert passed_on.columns == pages.columns and by_id(passed_on, "text", "n_chars") == {i: (text, len(text)) for i, text in enumerate(own)}
+
+
 def test_chains_ascend_in_both_texts():
     matches = [(i, 100 + i) for i in range(0, 50, 5)] + [(20, 3), (60, 50)]
     best = fuzzy_passages.chains(matches)[0]
