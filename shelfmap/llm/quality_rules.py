@@ -32,8 +32,8 @@ def repeated_window_words(hashes: Column, size: int = WINDOW) -> Column:
 
 
 def normalised_line(line: Column) -> Column:
-    """A line in lower case, with runs of digits, punctuation and white space as one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
+    """A line in lower case, with runs of punctuation and white space as one space."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def line_chars(text: Column) -> Column:
@@ -49,7 +49,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A line that more than ``max_line_pct`` per cent of a host's documents contain, and at
     least ``min_line_docs`` of them, is the host's boilerplate.  Lines are compared by the
-    hash of their normalised form, and documents with equal texts count once.  A document is
+    hash of their normalised form, those without letters and digits never count, and documents with equal texts count once.  A document is
     depleted if less than ``min_left_pct`` per cent of its characters are in other lines.
 
     Returns ``doc_id, text, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -76,7 +76,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.size("lines") - F.size("different")).cast("long").alias("n_dup_lines"),
         repeated_window_words(F.col("windows")).cast("long").alias("n_repeat_words"))
 
-    each = hashed.select("host", "content", F.posexplode("lines").alias("at", "line"))
+    each = hashed.select("host", "content", F.posexplode("lines").alias("at", "line")).where(F.col("line") != F.xxhash64(F.lit("")))
     texts = hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     common = (each.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
               .where(F.col("n") >= min_line_docs).join(texts, "host").where(f"100 * n > {max_line_pct} * texts").select("host", "line"))

@@ -237,6 +237,12 @@ def test_boilerplate_lines_are_removed(spark):
     assert passed_on.columns == pages.columns and by_id(passed_on, "text", "n_chars") == {i: (text, len(text)) for i, text in enumerate(own)}
 
 
+def test_rows_of_numbers_are_no_boilerplate(spark):
+    tables = ["\n".join(["-----"] + [" ".join(str(1000 * i + 30 * k + n) for n in range(6)) for k in range(8)]) for i in range(30)]
+    rows = spark.createDataFrame([(i, text, "h") for i, text in enumerate(tables)], "doc_id long, text string, source string")
+    assert by_id(quality_rules.quality_rules(rows), "text", "kept") == {i: (text, True) for i, text in enumerate(tables)}
+
+
 def test_chains_ascend_in_both_texts():
     matches = [(i, 100 + i) for i in range(0, 50, 5)] + [(20, 3), (60, 50)]
     best = fuzzy_passages.chains(matches)[0]
