@@ -43,12 +43,12 @@ def line_chars(text: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", min_words: int = 20,
-                  max_repeat_pct: int = 30, min_line_docs: int = 10, max_line_pct: int = 10, min_left_pct: int = 50,
+                  max_repeat_pct: int = 30, min_line_docs: int = 10, min_left_pct: int = 50,
                   other_cols: tuple[str, ...] = ()) -> DataFrame:
     """Measure every document, remove its host's boilerplate and reject the short, the repetitive and the depleted ones.
 
-    A line that more than ``max_line_pct`` per cent of a host's documents contain, and at
-    least ``min_line_docs`` of them, is the host's boilerplate.  Lines are compared by the
+    A line that ``min_line_docs`` of a host's documents contain is the host's boilerplate,
+    however many documents the host has.  Lines are compared by the
     hash of their normalised form, those without letters and digits never count, and documents with equal texts count once.  A document is
     depleted if less than ``min_left_pct`` per cent of its characters are in other lines.
 
@@ -77,9 +77,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         repeated_window_words(F.col("windows")).cast("long").alias("n_repeat_words"))
 
     each = hashed.select("host", "content", F.posexplode("lines").alias("at", "line")).where(F.col("line") != F.xxhash64(F.lit("")))
-    texts = hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     common = (each.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= min_line_docs).join(texts, "host").where(f"100 * n > {max_line_pct} * texts").select("host", "line"))
+              .where(F.col("n") >= min_line_docs).select("host", "line"))
     lost = narrow_side(saved(each.join(common, ["host", "line"]).groupBy("host", "content").agg(F.collect_set("at").alias("lost"))))
     own = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("lost", i))
     cleaned = measured.join(lost, ["host", "content"], "left").withColumn("own", F.when(F.col("lost").isNotNull(), F.array_join(own, "\n")))

@@ -243,6 +243,13 @@ def test_rows_of_numbers_are_no_boilerplate(spark):
     assert by_id(quality_rules.quality_rules(rows), "text", "kept") == {i: (text, True) for i, text in enumerate(tables)}
 
 
+def test_boilerplate_of_a_large_host(spark):
+    own = [" ".join(f"{i}x{k}" for k in range(25)) for i in range(900)]
+    rows = [(i, f"{text}\nAll rights reserved" if i < 25 else text, "large" if i < 300 else f"h{i % 40}") for i, text in enumerate(own)]
+    got = by_id(quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")), "text")
+    assert got == dict(enumerate(own))
+
+
 def test_chains_ascend_in_both_texts():
     matches = [(i, 100 + i) for i in range(0, 50, 5)] + [(20, 3), (60, 50)]
     best = fuzzy_passages.chains(matches)[0]
