@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +59,28 @@ def telling_words(templates: list[list[str]], min_dice_pct: int) -> list[str]:
     return sorted(found)
 
 
+SENTENCE_END = r"(?<=[.!?])\s+"
+
+
+def sentence_runs(text: Column, longest: int, telling: Callable[[Column], Column]) -> Column:
+    """All runs of up to ``longest`` neighbouring sentences of which one at least is telling."""
+    sentences = F.transform(F.split(text, SENTENCE_END), lambda s: F.struct(s.alias("text"), telling(s).alias("tells")))
+
+    def runs(all_: Column, size: int) -> Column:
+        each = F.transform(all_, lambda s, i: F.slice(all_, i + 1, size))
+        whole = F.filter(each, lambda run: (F.size(run) == size) & F.exists(run, lambda s: s["tells"]))
+        return F.transform(whole, lambda run: F.array_join(run["text"], " "))
+
+    # The sentences come in an array of one so that they are split once, not for every run.
+    return F.flatten(F.transform(F.array(sentences), lambda all_: F.concat(*(runs(all_, n) for n in range(1, longest + 1)))))
+
+
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text",
                     min_dice_pct: int = 85) -> DataFrame:
-    """Find the lines and paragraphs that say what a licence template says.
+    """Find the lines, sentences and paragraphs that say what a licence template says.
 
-    A notice may fill a line, a paragraph (up to a blank line) or the whole text.  Its
+    A notice may fill a line, a paragraph (up to a blank line), the whole text, or as many
+    neighbouring sentences as a template has; within a longer sentence it is not found.  Its
     distinct word pairs A and a template's B are compared by Dice, 200 |A & B| / (|A| + |B|),
     and only where the sizes alone allow ``min_dice_pct``: d / (200 - d) <= |A| / |B| <= (200 - d) / d.
 
@@ -84,7 +104,8 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     # Few texts and lines have a telling word; only these are split into words.
     telling = lambda c: F.lower(c).rlike("|".join(telling_words([t["pairs"] for t in sized], d)))
     text = F.col(text_col).cast("string")
-    units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
+    longest = max((len(re.split(SENTENCE_END, t)) for _, t in templates or LICENCE_TEMPLATES if t), default=1)
+    units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text), sentence_runs(text, longest, telling)))
     least_chars = int(2 * sized_bounds[0])  # two words of a letter each make a pair
     rows = docs.where(telling(text)).select(F.col(id_col).cast("long").alias("doc_id"), F.explode(units).alias("notice"))
     rows = rows.where((F.length("notice") > least_chars) & telling(F.col("notice")))

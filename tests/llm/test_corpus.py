@@ -300,7 +300,15 @@ def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "licensed under cc by-nc 4.0"), (3, "The licence of the old bridge was lost."),
             (4, None), (5, ""), (6, "Licensed under the Apache License, Version 2.0. " + "Other words follow here. " * 30)]
     got = by_id(licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")), "licence")
-    assert got == {1: "MIT", 2: "CC-BY-NC-4.0"}
+    assert got == {1: "MIT", 2: "CC-BY-NC-4.0", 6: "Apache-2.0"}
+
+
+def test_licence_notices_beside_other_sentences(spark):
+    header = dict((licence, text) for licence, text in licences.LICENCE_TEMPLATES if "compliance" in text)["Apache-2.0"]
+    rows = [(1, "Copyright 2021 Jane Doe. Licensed under the Apache License, Version 2.0."), (2, "All are welcome. Licensed under CC BY 4.0. Enjoy!"),
+            (3, f"{'Some words come first. ' * 20}{header}. {'And others follow. ' * 20}")]
+    got = by_id(licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")), "licence")
+    assert got == {1: "Apache-2.0", 2: "CC-BY-4.0", 3: "Apache-2.0"}
 
 
 def test_languages_of_held_out_texts(spark, data_root):
