@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmap.sources.tables import read_table
@@ -19,9 +19,17 @@ LICENCE_TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -32,6 +40,8 @@ LICENCE_TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
+#: Licences whose whole text is also part of another one: they count only where the other isn't found.
+PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
 def word_pairs(text: Column) -> Column:
@@ -86,7 +96,8 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
 
     Returns one row for each document and licence found: ``doc_id, licence, dice`` (the best
     match, in per cent) and ``notice``, the first of the best matches by text.  A notice that
-    matches several templates counts for the best, ties for the first licence by name.  Null,
+    matches several templates counts for the best, ties for the first licence by name; a licence
+    that is ``PART_OF`` another found in the document has no row.  Null,
     empty and unlicensed texts have no rows; rows that repeat an id count as one document.
     """
     spark = docs.sparkSession
@@ -120,7 +131,11 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     near = F.filter(candidates, lambda t: (size * (200 - d) >= theirs(t) * d) & (theirs(t) * (200 - d) >= size * d))
     scored = F.transform(near, lambda t: F.struct((-200.0 * F.size(F.array_intersect("pairs", t["pairs"])) / (size + theirs(t))).alias("score"), t["licence"].alias("licence")))
     best = rows.select("doc_id", "notice", F.array_min(scored).alias("best")).where(F.col("best.score") <= -d)
-    return best.groupBy("doc_id", F.col("best.licence").alias("licence")).agg(F.min(F.struct("best.score", "notice")).alias("top")).select(
+    found = best.groupBy("doc_id", F.col("best.licence").alias("licence")).agg(F.min(F.struct("best.score", "notice")).alias("top"))
+    for part, whole in PART_OF.items():
+        has_whole = F.max(F.col("licence") == whole).over(Window.partitionBy("doc_id"))
+        found = found.withColumn("has_whole", has_whole).where((F.col("licence") != part) | ~F.col("has_whole")).drop("has_whole")
+    return found.select(
         "doc_id", "licence", (-F.col("top.score")).alias("dice"), "top.notice")
 
 

@@ -311,6 +311,19 @@ def test_licence_notices_beside_other_sentences(spark):
     assert got == {1: "Apache-2.0", 2: "CC-BY-4.0", 3: "Apache-2.0"}
 
 
+def test_licences_with_similar_texts_are_told_apart(spark):
+    header = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    conditions = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.")
+    texts = {"GPL-2.0": header.format(";", "General Public License", 2), "GPL-3.0": header.format(":", "General Public License", 3),
+             "AGPL-3.0": header.format(":", "Affero General Public License", 3), "BSD-2-Clause": conditions, "BSD-3-Clause": conditions + third,
+             "Unlicense": "This is free and unencumbered software released into the public domain."}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert sorted(map(tuple, licences.licence_notices(rows).select("doc_id", "licence").collect())) == list(enumerate(texts))
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     labelled = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("length(text) > 200")
     known, weights = language.fit_letter_triples(labelled.where("doc_id % 2 = 0"))
