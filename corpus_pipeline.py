@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept, ``(spark, docs, tables_dir)``,
 and all but the last return rows with the columns of the ``documents`` table.
+
+A document is known by its ``doc_id``.  Rows without one are left out by the first stage.  Rows
+that share one are parts of a document: from the second stage on they are kept, dropped and
+repeated together, also if their texts are equal.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from shelfmap.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
     others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    kept = quality_rules(docs, other_cols=others).where("kept")
+    kept = quality_rules(docs, other_cols=others).where("kept and doc_id is not null")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -39,7 +43,7 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
 
 

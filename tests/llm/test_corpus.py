@@ -347,6 +347,17 @@ def test_empty_tables(spark, docs, tmp_path):
         assert result.count() == 0
 
 
+def test_pipeline_keeps_the_rows_of_an_id_together(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text, "a", "en", 0), (5, text, "a", "en", 0), (5, text, "a", "en", 0), (7, text + " end", "a", "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars int")
+    good = corpus_pipeline.good_documents(spark, docs, "").cache()
+    assert Counter(r["doc_id"] for r in good.collect()) == {5: 2, 7: 1}
+    assert Counter(r["doc_id"] for r in corpus_pipeline.different_documents(spark, good, "").collect()) == {5: 2, 7: 1}
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(good).orderBy("copies").collect()}
+    assert Counter(r["doc_id"] for r in corpus_pipeline.mixed_documents(spark, good, "").collect()) == {5: 2 * copies[5], 7: copies[7]}
+
+
 def test_rows_without_ids_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text, None), (None, None, "a"), (5, text, "a"), (5, text, "a"), (7, text + " end", "a")]
