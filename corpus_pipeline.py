@@ -26,9 +26,12 @@ from shelfmap.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    kept = quality_rules(docs, other_cols=others).where("kept and doc_id is not null")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    own = {name: f"own_{i}" for i, name in enumerate(docs.columns)}  # extra columns may be named like a measure
+    others = tuple(own[name] for name in docs.columns if name not in ("doc_id", "text"))
+    measured = quality_rules(docs.toDF(*own.values()), own["doc_id"], own["text"], own["source"], other_cols=others)
+    whole = measured.select(F.inline(F.array(F.struct(*measured.columns))))  # else the filter computes all measures once more
+    kept = whole.where("kept and doc_id is not null").withColumn(own["n_chars"], F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*(F.col(name if name in ("doc_id", "text") else own[name]).alias(name) for name in docs.columns))
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +47,9 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
     copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    copies = copies.select(F.col("doc_id").alias("_doc_id"), F.col("copies").cast("int").alias("_copies"))
+    repeated = F.array_repeat(F.struct(*docs.columns), F.col("_copies"))
+    return docs.join(copies, F.col("doc_id") == F.col("_doc_id")).select(F.inline(repeated))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -367,3 +367,22 @@ def test_rows_without_ids_and_repeated_rows(spark):
                    mixing.mix_sources(odd), quality_rules.quality_rules(odd)):
         assert Counter(r["doc_id"] for r in result.select("doc_id").collect())[None] == 2
     assert fuzzy_passages.fuzzy_passages(odd).select("doc_id").distinct().collect() == [(7,)]
+
+
+def test_pipeline_runs_with_columns_of_any_name(spark, tmp_path):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(n))
+    texts = [sentence(60) for _ in range(30)]
+    texts += [texts[0], texts[1] + " end", "too short", None, ""]
+    rows = [(i, text, "en", "ab"[i % 2], len(text or ""), "x", 7, None, "y", "z") for i, text in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, kept string, copies int, n_words long, col string, key string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {tuple(row) for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    ids = {row[0] for row in found}
+    assert ids <= set(range(32)) and len(ids & {0, 30}) <= 1 and len(ids & {1, 31}) <= 1 and len(ids) > 20
+    assert all(decoded == hashlib.sha256(texts[i].encode()).hexdigest() for i, _, _, decoded in found)
+
+
+def test_pipeline_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
