@@ -78,10 +78,10 @@ def whitespace_tokens(c) -> Column:
 
     Leading and inner empty tokens are kept, trailing empty tokens dropped (the
     behaviour of splitting on single whitespace characters with trailing
-    empties removed).  A text of whitespace only gives no tokens.
+    empties removed).  A text of whitespace only gives no tokens, an empty one a single empty token.
     """
     trimmed = F.regexp_replace(F.lower(_col(c)), "\\s+\\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\\s"))
+    return F.when((trimmed == "") & (_col(c) != ""), F.array().cast("array<string>")).otherwise(F.split(trimmed, "\\s"))
 
 
 def code_points(c) -> Column:

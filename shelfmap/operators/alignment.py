@@ -215,10 +215,32 @@ def align_synonyms(catalog: DataFrame, bags: DataFrame, default: str = DEFAULT_D
     )
 
 
+def cells_by_dimension(rows: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Regroup the cells of data rows ``(row_id, dataset_id, cells)`` by the dimension of their column.
+
+    ``aligned`` has one ``(dataset_id, position, dimension)`` row per header position.  Returns
+    ``(row_id, dataset_id, dimension, cells)``, with the cells of a dimension in position order.
+    A cell that the row doesn't have is null; one without a header position counts as ``MISC``.
+    Only the layouts, one row per dataset, are joined to the data rows: cells aren't shuffled by dimension.
+    """
+    groups = aligned.groupBy("dataset_id", "dimension").agg(F.array_sort(F.collect_list("position")).alias("positions"))
+    layouts = groups.groupBy("dataset_id").agg(
+        F.collect_list(F.when(F.col("dimension") != DEFAULT_DIMENSION, F.struct("dimension", "positions"))).alias("_named"),
+        F.flatten(F.collect_list(F.when(F.col("dimension") == DEFAULT_DIMENSION, F.col("positions")))).alias("_misc"),
+        F.flatten(F.collect_list("positions")).alias("_known"))
+    joined = rows.join(bounded_broadcast(layouts.withColumnRenamed("dataset_id", "_dataset")), F.col("dataset_id") == F.col("_dataset"), "left")
+    none = F.array().cast("array<int>")
+    every = F.when(F.size("cells") > 0, F.sequence(F.lit(0), F.size("cells") - 1)).otherwise(none)
+    misc = F.array_sort(F.concat(F.coalesce("_misc", none), F.array_except(every, F.coalesce("_known", none))))
+    rest = F.filter(F.array(F.struct(F.lit(DEFAULT_DIMENSION).alias("dimension"), misc.alias("positions"))), lambda g: F.size(g["positions"]) > 0)
+    grouped = joined.select("row_id", "dataset_id", "cells", F.explode(F.concat(F.coalesce("_named", F.array().cast("array<struct<dimension: string, positions: array<int>>>")), rest)).alias("_group"))
+    return grouped.select("row_id", "dataset_id", "_group.dimension", F.transform("_group.positions", lambda p: F.get("cells", p)).alias("cells"))
+
+
 def normalized_name(c) -> Column:
-    """Each character other than a letter, digit, ``_``, ``\\`` or ``/`` becomes ``_``; then upper-case."""
+    """Each character other than ``a-z``, ``A-Z``, ``0-9``, ``_``, ``\\`` or ``/`` becomes ``_``; then upper-case."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.regexp_replace(col, r"[^\p{L}\p{Nd}_\\/]", "_"))
+    return F.upper(F.regexp_replace(col, r"[^a-zA-Z0-9_\\/]", "_"))
 
 
 def dedupe_names(df: DataFrame, group: str, position: str, name: str, out: str) -> DataFrame:

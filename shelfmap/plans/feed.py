@@ -93,7 +93,16 @@ def late_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = work_path(spark, "feed_dedupe"), fs.checkpoint_folder(spark, "feed_dedupe")
     fs.dedupe_redeliveries(_stream(spark, tables_dir), sink, ckpt, MESSAGE_KEY)
-    return spark.read.parquet(sink).drop("batch_id", "msg_date")
+    return spark.read.parquet(sink).drop("batch_id", "msg_month", "seen_at")
+
+
+def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest price per store, period and data group, from a run that was stopped after its first batch and started again."""
+    folder, ckpt = work_path(spark, "latest_prices"), fs.checkpoint_folder(spark, "latest_prices")
+    for max_batches in (1, None):
+        stream = _stream(spark, tables_dir, max_files_per_trigger=1, topics=["price-feed"])
+        fs.keep_latest_prices(stream, folder, ckpt, max_batches)
+    return fs.read_by_key(spark, f"{folder}/prices", fs.PRICE_SCHEMA, "period").drop("msg_offset", "msg_partition")
 
 
 def key_value_columns(spark: SparkSession, tables_dir: str, keys=("store", "period", "group", "price")) -> DataFrame:
@@ -160,3 +169,11 @@ SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 60000
        count(*) AS n
 FROM s GROUP BY ALL
 """
+LATEST_PRICES_SQL = r"""
+WITH read AS (SELECT trim(store) AS store, trim(period) AS period, trim("group") AS "group", trim(price) AS price, msg_ts, msg_offset, msg_partition
+              FROM (""" + KEY_VALUE_COLUMNS_SQL + r""") JOIN (SELECT DISTINCT topic, msg_partition, msg_offset, msg_ts FROM feed_messages)
+              USING (topic, msg_partition, msg_offset) WHERE topic = 'price-feed')
+SELECT store, CAST(period AS INTEGER) AS period, "group", CAST(arg_max(price, (msg_ts, msg_offset, msg_partition)) AS DOUBLE) AS price, max(msg_ts) AS msg_ts
+FROM read WHERE store <> '' AND "group" <> '' AND regexp_full_match(period, '[0-9]{1,9}') AND regexp_full_match(price, '[0-9]+(\.[0-9]+)?')
+GROUP BY ALL
+"""

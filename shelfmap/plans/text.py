@@ -356,7 +356,7 @@ FROM gt_modules WHERE ac_category IS NOT NULL GROUP BY ac_category
 
 _WS_LISTS = r"""
 SELECT f_nan_key,
-       CASE WHEN regexp_replace(lower(ac_description), '[\s\x0B]+$', '') = '' THEN []
+       CASE WHEN ac_description = '' THEN [''] WHEN regexp_replace(lower(ac_description), '[\s\x0B]+$', '') = '' THEN []
             ELSE string_split_regex(regexp_replace(lower(ac_description), '[\s\x0B]+$', ''), '[\s\x0B]') END AS lst
 FROM nan_items WHERE ac_description IS NOT NULL
 """

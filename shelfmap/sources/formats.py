@@ -6,7 +6,7 @@ every writer refuses to replace an existing path unless told otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,6 +163,31 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, codec: str | None =
     ).csv(path)
 
 
+def _csv_line(cells: Column) -> Column:
+    """One CSV line of an array of strings, as ``csv_read_back`` expects it: nothing for null, quotes around an empty string."""
+    special = lambda c: (c == "") | c.rlike('[",\\r\\n]') | c.rlike("\\A\\s|\\s\\z")
+    quoted = F.transform(cells, lambda c: F.when(c.isNull(), "").when(special(c), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c))
+    return F.array_join(quoted, ",")
+
+
+def csv_datasets_sink(rows: DataFrame, headers: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write many datasets in one job, each as CSV files with its own header in ``path/dataset_id=<id>``.
+
+    ``rows`` are ``(row_id, dataset_id, cells)`` and ``headers`` ``(dataset_id, position, name)``.  A dataset with
+    more than about ``rows_per_file`` rows is split into several parts, each with the header, so a large one
+    doesn't land in one task.  Missing cells are null, and a dataset without rows has its header alone.
+    """
+    lines = headers.groupBy("dataset_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "name"))), lambda h: h["name"]).alias("names"))
+    sizes = rows.groupBy("dataset_id").agg(F.count("*").alias("n"))
+    parts = lines.join(sizes, "dataset_id", "left").select(
+        "dataset_id", "names", F.ceil(F.greatest(F.coalesce("n", F.lit(0)), F.lit(1)) / rows_per_file).cast("int").alias("parts"))
+    heads = parts.select("dataset_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("bigint").alias("row_id"), _csv_line(F.col("names")).alias("value"))
+    padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.greatest(F.size("names") - F.size("cells"), F.lit(0))))
+    data = rows.join(parts, "dataset_id").select("dataset_id", F.pmod(F.xxhash64("row_id"), "parts").cast("int").alias("part"), "row_id", _csv_line(padded).alias("value"))
+    spread = heads.unionByName(data).repartition("dataset_id", "part").sortWithinPartitions("dataset_id", "part", F.col("row_id").asc_nulls_first()).drop("row_id")
+    spread.write.mode("errorifexists").partitionBy("dataset_id", "part").text(path)
+
+
 def csv_read_back(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ",") -> DataFrame:
     """Read a folder written by :func:`csv_sink` with its schema."""
     return _csv_read_options(spark.read.schema(schema), {"header": str(header).lower(), "sep": sep}).csv(path)

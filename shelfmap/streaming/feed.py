@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from shelfmap.session import work_path
 
@@ -246,27 +248,79 @@ def final_from_updates(spark: SparkSession, sink: str, key: list[str], value: st
     return latest
 
 
-def dedupe_redeliveries(stream: DataFrame, sink: str, checkpoint: str, key: list[str], ts: str = "msg_ts") -> StreamingQuery:
+def dedupe_redeliveries(stream: DataFrame, sink: str, checkpoint: str, key: list[str], ts: str = "msg_ts",
+                        remember: str = "6 hours", max_batches: int | None = None) -> StreamingQuery:
     """Write each message once, however late it or its copies arrive.
 
-    Copies share ``key`` and the message time.  A batch is compared with what earlier batches
-    have written for the dates it touches, so nothing is kept in memory between batches and
-    no late message is lost.
+    Copies share ``key`` and the message time.  Copies that come within ``remember`` of the
+    first are dropped by the stream's own state, which a watermark on the time of arrival
+    bounds; by that time no message is late, so none is lost.  A copy that comes later has an
+    old message time: only such messages are compared with the written table, and there only
+    with the keys of their own months.  Message times may run ahead of the clock by ``remember``.
     """
+    span = F.expr(f"INTERVAL {remember}")
+    seen = stream.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remember).dropDuplicatesWithinWatermark(key)
+
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(key).withColumn("msg_date", F.coalesce(F.to_date(ts).cast("string"), F.lit("none")))
-        if batch_id:
-            dates = [r[0] for r in rows.select("msg_date").distinct().collect()]  # one row per day in the batch
-            written = batch.sparkSession.read.schema(rows.schema.add("batch_id", "long")).parquet(sink)
-            written = written.where((F.col("batch_id") < batch_id) & F.col("msg_date").isin(dates)).select(*(F.col(k).alias(f"_{k}") for k in key))
-            rows = rows.join(written, reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key)), "left_anti")
-        rows.write.mode("overwrite").partitionBy("msg_date").parquet(f"{sink}/batch_id={batch_id}")
-
-    query = stream.writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+        rows = batch.withColumn("msg_month", F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none")))
+        old = F.coalesce(F.col(ts) < F.col("seen_at") - span, F.lit(True))
+        months = [r[0] for r in rows.where(old).select("msg_month").distinct().collect()] if batch_id else []
+        if months:
+            written = batch.sparkSession.read.schema(_with_batch_id(rows.schema)).parquet(sink)
+            forgotten = written.where((F.col("batch_id") < batch_id) & F.col("msg_month").isin(months) & (F.col("seen_at") < F.current_timestamp() - span))
+            forgotten = forgotten.select(*(F.col(k).alias(f"_{k}") for k in key))
+            rows = rows.join(forgotten, reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key)), "left_anti")
+        rows.hint("rebalance", "msg_month").write.mode("overwrite").partitionBy("msg_month").parquet(f"{sink}/batch_id={batch_id}")
+
+    query = seen.writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    if max_batches:
+        stop_after(query, max_batches)
+    else:
+        query.awaitTermination()
     return query
 
 
+# ---------------------------------------------------------------------------
+# Tables that a stream keeps up to date by key
+
+
+def latest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Per key the row with the largest ``order``; the columns stay as they are."""
+    rest = [c for c in rows.columns if c not in key and c not in order]
+    best = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    return best.select(*(F.col(c) if c in key else F.col("_best")[c].alias(c) for c in rows.columns))
+
+
+def update_by_key(rows: DataFrame, table: str, batch_id: int, key: list[str], order: list[str], part: str) -> None:
+    """Bring one micro-batch into the table in folder ``table``, keeping the latest row of each key.
+
+    ``part`` is one of the key columns, or else the same in all rows of a key.  The batch
+    writes those parts that it has rows for, whole, into a folder of its own; a part's newest folder
+    is the valid one.  Which rows are latest doesn't depend on the order of arrival, and a
+    repeated batch replaces its own folder, so neither late rows nor restarts change the table.
+    """
+    spark = rows.sparkSession
+    new = latest_rows(rows, key, order)
+    if batch_id:
+        parts = [r[0] for r in new.select(part).distinct().collect()]
+        before = read_by_key(spark, table, new.schema, part, batch_id).where(F.col(part).isin(parts))
+        new = latest_rows(new.unionByName(before), key, order)
+    new.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(f"{table}/batch_id={batch_id}")
+
+
+def _with_batch_id(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch_id", LongType())])
+
+
+def read_by_key(spark: SparkSession, table: str, schema: StructType, part: str, before: int | None = None) -> DataFrame:
+    """The table that ``update_by_key`` keeps, or its state before a batch."""
+    rows = spark.read.schema(_with_batch_id(schema)).parquet(table)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    newest = rows.groupBy(part).agg(F.max("batch_id").alias("batch_id"))  # reads folder names, not rows
+    return rows.join(F.broadcast(newest), [part, "batch_id"]).select(*schema.names)
+
+
 # ---------------------------------------------------------------------------
 # Row-wise message parsing (batch or stream)
 
@@ -290,6 +344,46 @@ def key_value_columns(df: DataFrame, keys: list[str], col: Column | None = None)
     return out.drop("_kv")
 
 
+#: Columns of the price table and of the quarantine, as they are stored.
+PRICE_SCHEMA = StructType([
+    StructField("store", StringType()), StructField("period", IntegerType()), StructField("group", StringType()), StructField("price", DoubleType()),
+    StructField("msg_ts", TimestampType()), StructField("msg_offset", LongType()), StructField("msg_partition", IntegerType())])
+QUARANTINE_SCHEMA = StructType([
+    StructField("msg_partition", IntegerType()), StructField("msg_offset", LongType()), StructField("msg_ts", TimestampType()),
+    StructField("msg_value", BinaryType()), StructField("reason", StringType()), StructField("msg_month", StringType())])
+
+
+def price_records(messages: DataFrame) -> DataFrame:
+    """Store, period, group and price of each message, trimmed, and a ``reason`` if they can't be used."""
+    fields = ["store", "period", "group", "price"]
+    read = key_value_columns(messages, fields).withColumns({f: F.trim(f) for f in fields})
+    empty = lambda field: F.coalesce(F.col(field), F.lit("")) == ""
+    unlike = lambda field, pattern: ~F.coalesce(F.col(field).rlike(pattern), F.lit(False))
+    reason = (F.when(F.col("msg_value").isNull(), "no value").when(empty("store"), "no store").when(empty("group"), "no group")
+              .when(unlike("period", r"\A[0-9]{1,9}\z"), "no valid period").when(unlike("price", r"\A[0-9]+(\.[0-9]+)?\z"), "no valid price"))
+    return read.withColumn("reason", reason)
+
+
+def keep_latest_prices(stream: DataFrame, folder: str, checkpoint: str, max_batches: int | None = None) -> StreamingQuery:
+    """Keep the latest price per store, period and group in ``folder/prices``, by message time, then offset, then partition.
+
+    Messages without a usable record go to ``folder/quarantine``, once for each partition and offset.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        records = price_records(batch)
+        usable = records.where(F.col("reason").isNull()).select(*(F.col(f.name).cast(f.dataType) for f in PRICE_SCHEMA))
+        update_by_key(usable, f"{folder}/prices", batch_id, ["store", "period", "group"], ["msg_ts", "msg_offset", "msg_partition"], "period")
+        unusable = records.where(F.col("reason").isNotNull()).withColumn("msg_month", F.coalesce(F.date_format("msg_ts", "yyyy-MM"), F.lit("none")))
+        update_by_key(unusable.select(*QUARANTINE_SCHEMA.names), f"{folder}/quarantine", batch_id, ["msg_partition", "msg_offset"], ["msg_ts"], "msg_month")
+
+    query = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    if max_batches:
+        stop_after(query, max_batches)
+    else:
+        query.awaitTermination()
+    return query
+
+
 def period_labels(df: DataFrame, ts: str = "msg_ts") -> DataFrame:
     """Year and year/month labels of the message time in UTC, whatever the session time zone."""
     utc_wall = F.to_utc_timestamp(F.col(ts), F.current_timezone())

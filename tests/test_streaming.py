@@ -1,8 +1,10 @@
 """Streaming jobs: resume from a checkpoint, relay errors, pane-based windows."""
 
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfmap.sources.tables import read_table
@@ -108,3 +110,44 @@ def test_redeliveries_are_dropped_and_late_messages_kept(spark, sf001, tmp_path)
     key = ["topic", "msg_partition", "msg_offset"]
     fs.dedupe_redeliveries(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), key)
     assert _rows(spark.read.parquet(str(tmp_path / "out")), key) == _rows(feed.dropDuplicates(key), key)
+
+
+def test_latest_prices_do_not_depend_on_arrival_or_restarts(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "feed_messages").where("topic = 'price-feed'")
+    for turn, order in enumerate((F.col("msg_ts").desc(), F.rand(3))):
+        source, folder, ckpt = (str(tmp_path / f"{name}{turn}") for name in ("in", "prices", "ckpt"))
+        ranked = feed.unionByName(feed.limit(40)).withColumn("_file", F.ntile(3).over(Window.orderBy(order))).cache()
+        for i in range(1, 4):
+            ranked.where(F.col("_file") == i).drop("_file").coalesce(1).write.mode("append").parquet(source)
+        for stop in (1, None):
+            fs.keep_latest_prices(fs.feed_stream(spark, source, max_files_per_trigger=1), folder, ckpt, stop)
+        prices = fs.read_by_key(spark, f"{folder}/prices", fs.PRICE_SCHEMA, "period")
+        held = fs.read_by_key(spark, f"{folder}/quarantine", fs.QUARANTINE_SCHEMA, "msg_month")
+        found = (_rows(prices, prices.columns), _rows(held, ["msg_partition", "msg_offset", "reason"]))
+        expected = found if turn == 0 else expected
+        assert found == expected
+    usable = fs.price_records(feed).where("reason is null")
+    best = usable.groupBy("store", "period", "group").agg(F.max(F.struct("msg_ts", "msg_offset", "msg_partition", F.col("price").cast("double"))).alias("b"))
+    assert {(r["store"], int(r["period"]), r["group"], r["b"]["col4"]) for r in best.collect()} == {tuple(r)[:4] for r in found[0]}
+    unusable = fs.price_records(feed).where("reason is not null").select("msg_partition", "msg_offset").distinct().count()
+    assert len(found[1]) == unusable and set(found[1].values()) == {1}
+
+
+def test_price_records_say_why_they_cannot_be_used(spark):
+    # Records made up for the test.
+    texts = {None: "no value", "store=1,period=2,group=A,price=3": None, "store= 1 ,period= 2 ,group= A,price= 3.50 ": None, "period=2,group=A,price=3": "no store",
+             "store=1,group= ,period=2,price=3": "no group", "store=1,group=A,period=1234567890,price=3": "no valid period",
+             "store=1,group=A,period=2\n,price=3": "no valid period", "store=1,group=A,period=2,price=3.": "no valid price", "store=1,group=A,period=2,price=-3": "no valid price"}
+    rows = spark.createDataFrame([(t and bytearray(t, "utf-8"), t) for t in texts], "msg_value binary, text string")
+    assert {r["text"]: r["reason"] for r in fs.price_records(rows).collect()} == texts
+
+
+def test_copies_are_dropped_after_the_state_forgot_them(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "feed_messages").dropDuplicates(["topic", "msg_partition", "msg_offset"]).limit(60).cache()
+    key = ["topic", "msg_partition", "msg_offset"]
+    for i, part in enumerate((feed.limit(50), feed.limit(1), feed)):  # the last delivery has all once more
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = fs.feed_stream(spark, str(tmp_path / "in"))
+        fs.dedupe_redeliveries(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), key, remember="1 second")
+        time.sleep(3)
+    assert _rows(spark.read.parquet(str(tmp_path / "out")), key) == _rows(feed, key)

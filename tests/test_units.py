@@ -8,6 +8,7 @@ import string
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmap.functions import text as tx
 from shelfmap.functions.metrics import jaro_winkler_similarity, with_string_metrics
@@ -165,8 +166,8 @@ def test_dedupe_names_by_position(spark):
 
 
 def test_normalized_names(spark):
-    df = spark.createDataFrame([("unit price ($)",), ("a/b",), ("código",)], "n string")
-    assert [r[0] for r in df.select(al.normalized_name("n")).collect()] == ["UNIT_PRICE____", "A/B", "CÓDIGO"]
+    df = spark.createDataFrame([("unit price ($)",), ("a/b",), ("código",), ("Größe 1",)], "n string")
+    assert [r[0] for r in df.select(al.normalized_name("n")).collect()] == ["UNIT_PRICE____", "A/B", "C_DIGO", "GR__E_1"]
 
 
 def test_key_value_pairs(spark):
@@ -216,7 +217,7 @@ def test_aggregate_fixtures(spark):
 def test_whitespace_tokens_keep_inner_empties(spark):
     df = spark.createDataFrame([(" a  B\t",), ("",), ("   ",)], "t string")
     got = [r[0] for r in df.select(tx.whitespace_tokens("t")).collect()]
-    assert got == [["", "a", "", "b"], [], []]
+    assert got == [["", "a", "", "b"], [""], []]
 
 
 def test_char_ngrams_short_names(spark):
@@ -364,3 +365,27 @@ def test_equal_class_scores_go_to_the_smaller_label(spark):
     model = md.NaiveBayesModel.fit(lines, tokens)
     many = spark.createDataFrame([(7, "x")] * 50, "doc long, token string")
     assert model.predict(spark.createDataFrame([(7,)], "doc long"), many).first()["prediction"] == "A"
+
+
+def test_cells_by_dimension_keeps_every_cell(spark):
+    aligned = spark.createDataFrame([(1, 0, "STORE"), (1, 1, "MISC"), (1, 2, "FACT"), (1, 3, "STORE"), (2, 0, "FACT"), (3, 0, "MISC")], "dataset_id long, position int, dimension string")
+    rows = spark.createDataFrame([
+        (10, 1, ["a", "b", "c", "d"]), (11, 1, ["a", None]), (12, 1, []), (13, 1, ["a", "b", "c", "d", " e", ""]),
+        (20, 2, ["x", "y"]), (21, 2, ["x"]), (40, 4, ["no", "header"]), (41, 4, [])], "row_id long, dataset_id long, cells array<string>")
+    found = {(r["row_id"], r["dimension"]): r["cells"] for r in al.cells_by_dimension(rows, aligned).collect()}
+    assert found == {
+        (10, "STORE"): ["a", "d"], (10, "MISC"): ["b"], (10, "FACT"): ["c"], (11, "STORE"): ["a", None], (11, "MISC"): [None], (11, "FACT"): [None],
+        (12, "STORE"): [None, None], (12, "MISC"): [None], (12, "FACT"): [None], (13, "STORE"): ["a", "d"], (13, "MISC"): ["b", " e", ""], (13, "FACT"): ["c"],
+        (20, "FACT"): ["x"], (20, "MISC"): ["y"], (21, "FACT"): ["x"], (40, "MISC"): ["no", "header"]}
+
+
+def test_datasets_are_written_with_their_own_headers(spark, tmp_path):
+    headers = spark.createDataFrame([(1, 1, "b"), (1, 0, "a, c"), (2, 0, "x"), (2, 1, "y"), (2, 2, "z"), (3, 0, "alone")], "dataset_id long, position int, name string")
+    odd = [("plain", 'quo"te'), (" padded ", "comma, line\nbreak"), (None, ""), ("é", "tab\t"), ("r\r", None)]
+    rows = [(i, 1, list(cells)) for i, cells in enumerate(odd)] + [(100 + i, 2, [str(i), "v"]) for i in range(50)]
+    path = str(tmp_path / "datasets")
+    fmt.csv_datasets_sink(spark.createDataFrame(rows, "row_id long, dataset_id long, cells array<string>"), headers, path, rows_per_file=20)
+    read = lambda i, names: [tuple(r)[:len(names)] for r in fmt.csv_read_back(spark, f"{path}/dataset_id={i}/part=*", StructType([StructField(n, StringType()) for n in names])).collect()]
+    assert read(1, ["a, c", "b"]) == odd
+    assert sorted(read(2, ["x", "y", "z"])) == sorted((str(i), "v", None) for i in range(50))
+    assert len(list((tmp_path / "datasets" / "dataset_id=2").iterdir())) == 3 and read(3, ["alone"]) == []
