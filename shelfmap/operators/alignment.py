@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmap.functions.metrics import (
+    best_terms,
     jaro_winkler,
     jaro_winkler_upper_bound,
     levenshtein_similarity,
@@ -309,7 +310,7 @@ def _best_metric_alignment(scored: DataFrame, catalog: DataFrame, dictionary: Da
     term_dims = bounded_broadcast(dictionary.select("term", "dimension").distinct())
     candidates = scored.join(term_dims, "term")
     best = best_by(
-        candidates, "column_name", [-F.col("score"), F.col("term"), F.col("dimension")],
+        candidates, "column_name", [-F.round("score", SCORE_DIGITS), F.col("term"), F.col("dimension")],
         ["dimension", "term", "score"],
     )
     columns = distinct_columns(catalog).where(F.col("column_name").isNotNull())
@@ -320,15 +321,23 @@ def _best_metric_alignment(scored: DataFrame, catalog: DataFrame, dictionary: Da
     )
 
 
+#: Terms that the index of the string metrics takes; it is sent to every task.
+INDEXED_TERMS = 50_000
+
+
 def align_string_metrics(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Best term per column by jaro_winkler + jaccard + (1 - levenshtein / longer length)."""
-    names = distinct_names(catalog).select("column_name")
-    terms = bounded_broadcast(dictionary.select("term").distinct())
-    # The exact best term needs every name against every term; the term side is the
-    # size-checked dictionary, so the pairs are produced task by task, pruned and
-    # reduced to one row per name before any shuffle.  The blocked variant below
-    # avoids the pairs when an approximation is acceptable.
-    scored = best_metric_candidates(names.join(terms, how="cross"))
+    """Best term per column by jaro_winkler + jaccard + (1 - levenshtein / longer length), ties to the smaller term.
+
+    Tasks look names up in an index of the terms, which compares few of them in full.  A
+    dictionary too large for that is compared as pairs.
+    """
+    names = distinct_names(catalog)
+    terms = dictionary.select("term").distinct()
+    indexed = [row["term"] for row in terms.limit(INDEXED_TERMS + 1).collect()]
+    if len(indexed) > INDEXED_TERMS:
+        scored = best_metric_candidates(names.join(terms, how="cross"))
+    else:
+        scored = best_terms(names, indexed) if indexed else names.select("column_name", F.lit("").alias("term"), F.lit(0.0).alias("score")).limit(0)
     return _best_metric_alignment(scored, catalog, dictionary)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from shelfmap.operators.joins import bounded_broadcast
 from shelfmap.operators.relational import random_split as _split
 from shelfmap.plans.text import labelled_text
 from shelfmap.session import work_path
+from shelfmap.sources.catalog import write_folder
 from shelfmap.sources.tables import read_table
 
 SEED = 42
@@ -185,6 +186,23 @@ def fit_word_vectors(docs: DataFrame, column: str, size: int = 3, min_count: int
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def value_synonyms(spark: SparkSession, tables_dir: str, column: str = "line", size: int = 50, min_count: int = 2,
+                   probe: str | None = None, k: int = 40) -> DataFrame:
+    """The ``k`` values used most like ``probe``, by word vectors learned from comma-separated value lines.
+
+    The model is saved and the loaded copy answers.  A line's category before ``;`` is no value.
+    Without a probe, the most frequent value is taken.
+    """
+    lines = labelled_text(read_table(spark, tables_dir, "value_lines").withColumn("line", F.col(column)))
+    values = write_folder(spark, _value_sets(lines.select("line_id", "text")).where(F.size("values") > 0).select("line_id", "values"), "value_lists")
+    path = work_path(spark, "value_vectors")
+    Word2Vec(vectorSize=size, minCount=min_count, seed=SEED, inputCol="values", outputCol="_vector").fit(values).save(path)
+    vectors = Word2VecModel.load(path).getVectors().select("word", vector_to_array("vector").alias("vector"))
+    counts = values.select(F.explode("values").alias("probe")).groupBy("probe").count()
+    chosen = counts.orderBy(F.desc("count"), "probe").limit(1) if probe is None else counts.where(F.col("probe") == probe)
+    return md.nearest_words(vectors, chosen.select("probe"), k)
+
+
 def word2vec_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_word_vectors(description_token_lists(spark, tables_dir), "tokens")
 
@@ -244,4 +262,4 @@ def word2vec_synonyms(spark: SparkSession, tables_dir: str, k: int = 10, n_probe
     docs = description_token_lists(spark, tables_dir)
     counts = docs.select(F.explode("tokens").alias("probe")).groupBy("probe").count()
     probes = counts.orderBy(F.desc("count"), "probe").limit(n_probes).select("probe")
-    return md.cosine_top_k(fit_word_vectors(docs, "tokens"), probes, k)
+    return md.nearest_words(fit_word_vectors(docs, "tokens"), probes, k)

@@ -1,14 +1,17 @@
 """Jobs without reference SQL, checked against brute force, closed forms or invariants."""
 
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmap.functions.metrics import jaro_winkler_similarity
+from shelfmap.functions.metrics import TermIndex, jaro_winkler_similarity
 from shelfmap.functions.text import VALUE_STOP_WORDS
 from shelfmap.operators import alignment as al
+from shelfmap.operators import models as md
 from shelfmap.plans import alignment, catalog, facts, feed, models, text
 from shelfmap.sources import formats as fmt
 from shelfmap.sources.tables import read_table
@@ -54,10 +57,37 @@ def test_align_string_metrics_picks_the_best_term(spark, small_dir):
     got = alignment.align_string_metrics(spark, small_dir).collect()
     pairs = al.clean_dictionary(read_table(spark, small_dir, "dimension_terms")).select("term", "dimension").distinct().collect()
     for r in got:
-        best = max(pairs, key=lambda p: (round(_combined(r["column_name"], p["term"]), 9), [-ord(c) for c in p["term"]]))
+        best = min(pairs, key=lambda p: (-round(_combined(r["column_name"], p["term"]), 9), p["term"], p["dimension"]))
+        assert (r["matched_term"], r["dimension"]) == tuple(best)
         assert r["score"] == pytest.approx(_combined(r["column_name"], best["term"]), abs=1e-9)
 
 
+def test_term_index_equals_comparing_all_and_compares_few():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdeé_ ") for _ in range(rng.choice([0, 1, 2, 5, 9, 14])))
+    for terms in ([word() for _ in range(40)], ["", "a"], ["ab", "ba", "abc"]):
+        index = TermIndex(list(set(terms)))
+        for name in ["", "x", *(word() for _ in range(60)), *terms[:20]]:
+            best = min(set(terms), key=lambda t: (-round(_combined(name, t), 9), t))
+            assert index.best(name) == (best, pytest.approx(_combined(name, best)))
+
+
+def test_term_index_compares_few_terms_of_the_dictionary(spark, small_dir):
+    terms = {r["term"] for r in al.clean_dictionary(read_table(spark, small_dir, "dimension_terms")).collect()}
+    names = {r["column_name"] for r in al.distinct_names(read_table(spark, small_dir, "column_catalog")).collect()}
+    index = TermIndex(list(terms))
+    for name in names:
+        index.best(name)
+    assert index.compared < 0.1 * len(names) * len(terms)
+
+
+def test_large_dictionary_is_compared_as_pairs(spark, small_dir, monkeypatch):
+    found = lambda: {tuple(r) for r in alignment.align_string_metrics(spark, small_dir).withColumn("score", F.round("score", 9)).collect()}
+    indexed = found()
+    monkeypatch.setattr(al, "INDEXED_TERMS", 10)
+    assert found() == indexed
+
+
 def test_blocked_rows_carry_exact_scores(spark, small_dir):
     for r in alignment.align_string_metrics_blocked(spark, small_dir).collect():
         assert r["score"] == pytest.approx(_combined(r["column_name"], r["matched_term"]), abs=1e-9)
@@ -230,3 +260,32 @@ def test_fact_ingest_accounts_for_every_signature(spark, data_root):
     assert clean_sigs | {r[0] for r in quarantined} == all_sigs
     assert quarantine.count() == raw.count() - raw.join(clean.select("nc_hash_signature"), "nc_hash_signature",
                                                          "left_semi").count()
+
+
+@pytest.mark.parametrize("size,k", [(0, 3), (1, 3), (7, 10), (400, 5)])
+def test_nearest_words_equal_comparing_all(spark, size, k, monkeypatch):
+    rng = np.random.default_rng(size)
+    vectors = rng.integers(-2, 3, (size, 3)).astype(float) if size < 400 else rng.normal(0, 1, (20, 6))[rng.integers(0, 20, size)] + rng.normal(0, 0.05, (size, 6))
+    words = [f"w{i * 7919 % 1000}" for i in range(size)]
+    table = spark.createDataFrame([(w, v.tolist()) for w, v in zip(words, vectors)], "word string, vector array<double>")
+    probes = table.select(F.col("word").alias("probe"))
+    found = {tuple(r) for r in md.nearest_words(table, probes, k).collect()}
+    assert found == {tuple(r) for r in md.cosine_top_k(table, probes, k).collect()}
+    monkeypatch.setattr(md, "INDEXED_NUMBERS", -1)
+    assert found == {tuple(r) for r in md.nearest_words(table, probes, k).collect()}
+    if size == 400:
+        index = md.NearestWords(words, vectors)
+        for word, vector in zip(words, vectors):
+            index.search(word, vector, k)
+        assert index.compared < 0.3 * size * size
+
+
+def test_value_synonyms_come_from_the_same_lines(spark, tmp_path):
+    # Made-up lines: fruit and tools never share one.
+    groups = [["apple", "pear", "plum", "fig"], ["saw", "file", "drill", "rasp"]]
+    rng = random.Random(1)
+    lines = [(i, "train", "KIND;" + ",".join(rng.sample(groups[i % 2], 3))) for i in range(600)] + [(600, "test", None), (601, "test", "apple,,")]
+    spark.createDataFrame(lines, "line_id long, split string, line string").write.parquet(f"{tmp_path}/value_lines.parquet")
+    rows = models.value_synonyms(spark, str(tmp_path), size=8, probe="pear", k=3).orderBy("rank").collect()
+    assert [r["probe"] for r in rows] == ["pear"] * 3 and {r["word"] for r in rows} == {"apple", "plum", "fig"}
+    assert models.value_synonyms(spark, str(tmp_path), size=4).count() == 7

@@ -29,12 +29,11 @@ def test_no_all_pairs_or_single_task_window(spark, data_root, module, job):
     assert "Exchange SinglePartition" not in plan or "Window" not in plan
 
 
-def test_exact_string_alignment_pairs_only_with_the_broadcast_dictionary(spark, data_root):
+def test_exact_string_alignment_makes_no_pairs(spark, data_root):
     d = f"{data_root}/sf0.001"
-    plan = _plan(al.align_string_metrics(read_table(spark, d, "column_catalog"),
-                                         al.clean_dictionary(read_table(spark, d, "dimension_terms"))))
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
+    catalog, dictionary = read_table(spark, d, "column_catalog"), al.clean_dictionary(read_table(spark, d, "dimension_terms"))
+    plan = _plan(al.align_string_metrics(catalog, dictionary))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def _formatted(spark, df) -> str:
