@@ -25,7 +25,7 @@ from shelfmap.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text whose distinct words are merged together; a longer text is handled alone.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 #: Words of more bytes than this are merged by tiktoken: a fold's work grows with the square of the length.
 LONG_WORD = 128
 #: Small maps that hold the merges: Spark looks up a map's keys one after the other.
