@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmap.operators.joins import bounded_broadcast
@@ -71,6 +71,21 @@ def paginate(df: DataFrame, order: list[Column], start: int, limit: int) -> Data
     return page.orderBy("_page_pos").drop("_page_pos")
 
 
+def store_sorted(df: DataFrame, order: list[Column], folder: str, rows_per_block: int = 1_000_000) -> None:
+    """Keep a sorted copy for reading pages at any depth: rows with their position, in blocks of equally many."""
+    ordered = row_index(df, [*order, *(F.col(c) for c in df.columns)], "_position")
+    blocks = ordered.withColumn("_block", F.floor(F.col("_position") / rows_per_block))
+    blocks.write.partitionBy("_block").parquet(folder)  # row_index leaves the rows sorted, so blocks are written as they come
+
+
+def read_page(spark: SparkSession, folder: str, start: int, limit: int, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Rows at positions ``[start, start + limit)`` of a copy kept by ``store_sorted``, reading only the blocks that hold them."""
+    stored = spark.read.parquet(folder)
+    inside = F.col("_block").between(start // rows_per_block, (start + limit - 1) // rows_per_block)
+    page = stored.where(inside & (F.col("_position") >= start) & (F.col("_position") < start + limit))
+    return page.orderBy("_position").drop("_position", "_block")
+
+
 def zip_by_position(left: DataFrame, left_order: list[Column], right: DataFrame,
                     right_order: list[Column]) -> DataFrame:
     """Pair the i-th rows of two orderings; unequal lengths raise ``ValueError``."""

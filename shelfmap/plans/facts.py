@@ -77,6 +77,14 @@ def paginate(spark: SparkSession, tables_dir: str, start: int = 48, limit: int =
     return rel.paginate(facts, [F.col("nc_hash_signature").desc()], start, limit)
 
 
+def stored_page(spark: SparkSession, tables_dir: str, start: int = 1000, limit: int = 25, rows_per_block: int = 100_000) -> DataFrame:
+    """A deep page of the facts by store, period and signature, read from a sorted copy that serves all pages."""
+    facts = _facts(spark, tables_dir).select("ac_nshopid", "nc_periodid", "nc_hash_signature", "ac_dtgroup", "nc_slot1")
+    folder = work_path(spark, "sorted_facts")
+    rel.store_sorted(facts, [F.col("ac_nshopid"), F.col("nc_periodid"), F.col("nc_hash_signature")], folder, rows_per_block)
+    return rel.read_page(spark, folder, start, limit, rows_per_block)
+
+
 def dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = _facts(spark, tables_dir).select("nc_hash_signature", "ac_dtgroup")
     return rel.dense_ids(facts, "ac_dtgroup", "group_id").select("nc_hash_signature", "ac_dtgroup", "group_id")
@@ -284,6 +292,11 @@ SELECT nc_hash_signature, ac_nshopid, nc_periodid, ac_dtgroup, nc_slot1 FROM sto
 ORDER BY nc_hash_signature DESC LIMIT 10 OFFSET 48
 """
 
+STORED_PAGE_SQL = """
+SELECT ac_nshopid, nc_periodid, nc_hash_signature, ac_dtgroup, nc_slot1 FROM store_rawdata
+ORDER BY ac_nshopid NULLS FIRST, nc_periodid, nc_hash_signature LIMIT 25 OFFSET 1000
+"""
+
 DENSE_IDS_SQL = """
 SELECT nc_hash_signature, ac_dtgroup,
        CAST(CASE WHEN ac_dtgroup IS NULL THEN NULL ELSE dense_rank() OVER (ORDER BY ac_dtgroup) - 1 END AS INTEGER) AS group_id

@@ -12,6 +12,7 @@ from shelfmap.functions.metrics import TermIndex, jaro_winkler_similarity
 from shelfmap.functions.text import VALUE_STOP_WORDS
 from shelfmap.operators import alignment as al
 from shelfmap.operators import models as md
+from shelfmap.operators import relational as rel
 from shelfmap.plans import alignment, catalog, facts, feed, models, text
 from shelfmap.sources import formats as fmt
 from shelfmap.sources.tables import read_table
@@ -289,3 +290,27 @@ def test_value_synonyms_come_from_the_same_lines(spark, tmp_path):
     rows = models.value_synonyms(spark, str(tmp_path), size=8, probe="pear", k=3).orderBy("rank").collect()
     assert [r["probe"] for r in rows] == ["pear"] * 3 and {r["word"] for r in rows} == {"apple", "plum", "fig"}
     assert models.value_synonyms(spark, str(tmp_path), size=4).count() == 7
+
+
+def test_pages_of_a_sorted_copy_tile_the_table_and_read_their_blocks_only(spark, tmp_path):
+    folder = str(tmp_path / "sorted")
+    rows = [(i * 37 % 101 if i % 9 else None, "x" * (i % 3)) for i in range(230)] + [(5, "twice")] * 2
+    rel.store_sorted(spark.createDataFrame(rows, "a int, b string").repartition(4), [F.col("a").desc()], folder, rows_per_block=50)
+    pages = [[tuple(r) for r in rel.read_page(spark, folder, start, 33, rows_per_block=50).collect()] for start in range(0, 264, 33)]
+    assert [len(p) for p in pages] == [33] * 7 + [1]
+    assert sum(pages, []) == sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    files = rel.read_page(spark, folder, 110, 30, rows_per_block=50)
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_block" in plan and "(_block" in plan
+
+
+def test_naive_bayes_takes_any_number_of_categories(spark):
+    # 12,000 made-up categories with a word of their own and one that all share.
+    lines = spark.range(12_000).select(F.col("id").alias("doc"), F.concat(F.lit("c"), F.lpad(F.col("id").cast("string"), 5, "0")).alias("label"))
+    tokens = lines.select("doc", F.explode(F.array(F.concat(F.lit("own"), "doc"), F.lit("shared"))).alias("token"))
+    model = md.NaiveBayesModel.fit(lines, tokens)
+    asked = spark.createDataFrame([(1, "own77"), (1, "shared"), (2, "own11999"), (3, "unknown"), (4, "own5"), (4, "own9"), (4, "own9")], "doc long, token string")
+    docs = spark.createDataFrame([(i,) for i in range(1, 6)], "doc long")
+    assert {tuple(r) for r in model.predict(docs, asked).collect()} == {(1, "c00077"), (2, "c11999"), (3, "c00000"), (4, "c00009"), (5, "c00000")}
+    assert {tuple(r) for r in model.predict_tokens(asked).collect()} == {
+        ("own77", "c00077"), ("shared", "c00000"), ("own11999", "c11999"), ("unknown", "c00000"), ("own5", "c00005"), ("own9", "c00009")}
