@@ -386,3 +386,25 @@ def test_pipeline_runs_with_columns_of_any_name(spark, tmp_path):
 def test_pipeline_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_every_licence_variant_is_named_right_and_equals_plain_dice(spark):
+    terms = ["Attribution", "Attribution-ShareAlike", "Attribution-NoDerivatives", "Attribution-NonCommercial",
+             "Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-NoDerivatives"]
+    texts, expected = [], []
+    for short, name in zip(["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"], terms):
+        for version, kind in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")):
+            texts += [f"This work is licensed under a Creative Commons {name} {version} {kind} License.", f"Text and pictures.\nLicensed under CC {short} {version}\nMore.",
+                      f"This work is licensed under the Creative Commons {name} {version} {kind} License"]
+            expected += [f"CC-{short}-{version}"] * 3
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate(expected)) and len(found) == len(texts)
+
+    def pairs(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(words, words[1:]))
+
+    dice = lambda a, b: 200 * len(a & b) / (len(a) + len(b))
+    for row in found:
+        scores = {name: max(dice(pairs(row["notice"]), pairs(t)) for n, t in licences.LICENCE_TEMPLATES if n == name) for name, _ in licences.LICENCE_TEMPLATES}
+        assert row["dice"] == pytest.approx(max(scores.values())) and row["licence"] == min(n for n in scores if scores[n] == max(scores.values()))
