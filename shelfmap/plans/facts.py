@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmap.operators import relational as rel
 from shelfmap.operators import warehouse as wh
+from shelfmap.operators.joins import bounded_broadcast
 from shelfmap.operators.joins import lookup_join as _lookup
 from shelfmap.session import work_path
 from shelfmap.sources import formats as fmt
@@ -134,6 +135,22 @@ def fact_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_folder(spark, clean, "clean_facts")
 
 
+def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly report of the cleaned facts: number, units and value per period, data group and module category.
+
+    Facts of unknown items, modules or categories stay, with a null category.  They are added
+    up per item before the items are joined, so a much-sold item is one row per period.
+    """
+    raw = spark.read.schema(wh.FACT_SCHEMA).parquet(table_path(tables_dir, "store_rawdata"))
+    measures = ["facts", "units", "sales_value"]
+    clean = wh.ingest_facts(raw)[0].select("nc_periodid", "ac_dtgroup", "f_nan_key", F.lit(1).alias("facts"), F.col("nc_slot1").alias("units"), F.col("nc_slot2").alias("sales_value"))
+    per_item = clean.groupBy("nc_periodid", "ac_dtgroup", "f_nan_key").agg(*(F.sum(m).alias(m) for m in measures))
+    modules = read_table(spark, tables_dir, "gt_modules").select("nc_moduleid", F.nullif(F.upper(F.trim("ac_category")), F.lit("")).alias("category"))
+    items = read_table(spark, tables_dir, "nan_items").select("f_nan_key", "nc_moduleid").join(bounded_broadcast(modules), "nc_moduleid")
+    report = per_item.join(items.select("f_nan_key", "category"), "f_nan_key", "left")
+    return report.groupBy("nc_periodid", "ac_dtgroup", "category").agg(*(F.sum(m).alias(m) for m in measures))
+
+
 def donor_copy(spark: SparkSession, tables_dir: str, process_table: str = "process_facts") -> DataFrame:
     """Copy donor facts per request, append them to the process fact table, write the report.
 
@@ -331,6 +348,13 @@ WHERE trim(ac_nshopid) <> '' AND upper(trim(ac_dtgroup)) IN ('VOLUMETRIC', 'VOL_
   AND f_nan_key IS NOT NULL
 """
 
+CATEGORY_SALES_SQL = """
+SELECT nc_periodid, ac_dtgroup, nullif(upper(trim(ac_category)), '') AS category,
+       count(*) AS facts, sum(nc_slot1) AS units, sum(nc_slot2) AS sales_value
+FROM (""" + FACT_INGEST_SQL + """) LEFT JOIN nan_items USING (f_nan_key) LEFT JOIN gt_modules USING (nc_moduleid)
+GROUP BY ALL
+"""
+
 DONOR_COPY_SQL = f"""
 SELECT r.request_id,
   {", ".join("r.ac_dstore AS ac_nshopid" if c == "ac_nshopid" else "f." + c for c in wh.FACT_COLUMNS)}

@@ -14,6 +14,11 @@ from shelfmap.sources import formats as fmt
 from shelfmap.sources.tables import read_table, table_path
 
 
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store facts with the columns and types they were written with."""
+    return fmt.parquet_scan(spark, table_path(tables_dir, "store_rawdata"))
+
+
 def parquet_sink(spark: SparkSession, tables_dir: str, codec: str = "zstd") -> DataFrame:
     """Write copy requests as Parquet and read them back; a second write to the path must fail."""
     path = work_path(spark, "copy_requests_parquet")
@@ -94,6 +99,7 @@ def libsvm_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): each written folder must read back as its source table.
+PARQUET_SCAN_SQL = "SELECT * FROM store_rawdata"
 PARQUET_SINK_SQL = "SELECT * FROM copy_requests"
 CSV_SINK_SQL = "SELECT * FROM nan_items"
 FORMAT_CONVERT_SQL = "SELECT * FROM nan_items"
