@@ -1,6 +1,7 @@
 """Physical plans: no unintended all-pairs joins, no single-task windows, pushdown reaches the scan."""
 
 import pytest
+from shelfmap.llm import fuzzy_passages
 from shelfmap.operators import alignment as al
 from shelfmap.plans import alignment, facts, feed, text
 from shelfmap.sources.tables import read_table
@@ -68,3 +69,10 @@ def test_top_k_per_name_needs_no_second_shuffle(spark, data_root):
     # partitioning, and a group limit keeps k rows per name ahead of the window.
     assert "WindowGroupLimit" in plan
     assert plan.count("Exchange hashpartitioning(column_name") == 1
+
+
+def test_repeated_seeds_are_read_and_moved_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(fuzzy_passages, "saved", lambda df: plans.append(_plan(df)) or df)
+    fuzzy_passages.fuzzy_passages(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert plans[0].count("MapInArrow") == 1 and plans[0].count("Exchange hashpartitioning(seed") == 1
