@@ -3,6 +3,7 @@
 import pytest
 from shelfmap.llm import fuzzy_passages
 from shelfmap.operators import alignment as al
+from shelfmap.operators import models as md
 from shelfmap.plans import alignment, facts, feed, text
 from shelfmap.sources.tables import read_table
 
@@ -76,3 +77,9 @@ def test_repeated_seeds_are_read_and_moved_once(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_passages, "saved", lambda df: plans.append(_plan(df)) or df)
     fuzzy_passages.fuzzy_passages(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
     assert plans[0].count("MapInArrow") == 1 and plans[0].count("Exchange hashpartitioning(seed") == 1
+
+
+def test_forest_examples_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(md, "EXAMPLES_PER_TASK", 10)
+    sizes = md.dealt_examples(spark.range(1000).coalesce(1), "id").rdd.glom().map(len).collect()
+    assert sum(sizes) == 1000 and len(sizes) == 100 and max(sizes) < 40
