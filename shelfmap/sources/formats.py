@@ -241,9 +241,12 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def json_document_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One multi-line JSON document per file, anywhere under ``path`` (no partition columns)."""
-    return spark.read.json(path, multiLine=True, recursiveFileLookup=True)
+def json_document_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """One multi-line JSON document per file, anywhere under ``path`` (no partition columns).
+
+    Without a schema, every file is opened once more to infer it.
+    """
+    return spark.read.json(path, schema=schema, multiLine=True, recursiveFileLookup=True)
 
 
 def avro_sink(df: DataFrame, path: str) -> None:

@@ -314,3 +314,13 @@ def test_naive_bayes_takes_any_number_of_categories(spark):
     assert {tuple(r) for r in model.predict(docs, asked).collect()} == {(1, "c00077"), (2, "c11999"), (3, "c00000"), (4, "c00009"), (5, "c00000")}
     assert {tuple(r) for r in model.predict_tokens(asked).collect()} == {
         ("own77", "c00077"), ("shared", "c00000"), ("own11999", "c11999"), ("unknown", "c00000"), ("own5", "c00005"), ("own9", "c00009")}
+
+
+def test_json_documents_with_a_schema_are_not_opened_to_infer_it(spark, tmp_path):
+    from shelfmap.sources import formats
+
+    (tmp_path / "a=1").mkdir()
+    (tmp_path / "a=1" / "doc.json").write_text('{\n  "id": "7",\n  "sources": []\n}\n')
+    rows = formats.json_document_scan(spark, str(tmp_path), "id string, sources array<string>")
+    assert rows.dtypes == [("id", "string"), ("sources", "array<string>")]
+    assert [tuple(r) for r in rows.collect()] == [("7", [])]
