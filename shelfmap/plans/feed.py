@@ -99,8 +99,9 @@ def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest price per store, period and data group, from a run that was stopped after its first batch and started again."""
     folder, ckpt = work_path(spark, "latest_prices"), fs.checkpoint_folder(spark, "latest_prices")
-    for max_batches in (1, None):
-        stream = _stream(spark, tables_dir, max_files_per_trigger=1, topics=["price-feed"])
+    # The restarted run takes the whole backlog at once: each batch writes all periods that it has prices for.
+    for max_batches, files in ((1, 1), (None, None)):
+        stream = _stream(spark, tables_dir, max_files_per_trigger=files, topics=["price-feed"])
         fs.keep_latest_prices(stream, folder, ckpt, max_batches)
     return fs.read_by_key(spark, f"{folder}/prices", fs.PRICE_SCHEMA, "period").drop("msg_offset", "msg_partition")
 

@@ -370,11 +370,12 @@ def keep_latest_prices(stream: DataFrame, folder: str, checkpoint: str, max_batc
     Messages without a usable record go to ``folder/quarantine``, once for each partition and offset.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        records = price_records(batch)
+        records = price_records(batch).persist()  # both tables read it, more than once
         usable = records.where(F.col("reason").isNull()).select(*(F.col(f.name).cast(f.dataType) for f in PRICE_SCHEMA))
         update_by_key(usable, f"{folder}/prices", batch_id, ["store", "period", "group"], ["msg_ts", "msg_offset", "msg_partition"], "period")
         unusable = records.where(F.col("reason").isNotNull()).withColumn("msg_month", F.coalesce(F.date_format("msg_ts", "yyyy-MM"), F.lit("none")))
         update_by_key(unusable.select(*QUARANTINE_SCHEMA.names), f"{folder}/quarantine", batch_id, ["msg_partition", "msg_offset"], ["msg_ts"], "msg_month")
+        records.unpersist()
 
     query = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if max_batches:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfmap.plans import feed as feed_jobs
 from shelfmap.sources.tables import read_table
 from shelfmap.streaming import feed as fs
 
@@ -151,3 +152,11 @@ def test_copies_are_dropped_after_the_state_forgot_them(spark, sf001, tmp_path):
         fs.dedupe_redeliveries(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), key, remember="1 second")
         time.sleep(3)
     assert _rows(spark.read.parquet(str(tmp_path / "out")), key) == _rows(feed, key)
+
+
+def test_latest_prices_take_a_backlog_in_one_batch(spark, sf001, tmp_path, monkeypatch):
+    read_table(spark, sf001, "feed_messages").repartition(5).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    monkeypatch.setattr(feed_jobs, "work_path", lambda spark, label: str(tmp_path / label))
+    feed_jobs.latest_prices(spark, str(tmp_path))
+    # The first run may have begun its second batch when it is stopped.
+    assert len(list((tmp_path / "latest_prices" / "prices").glob("batch_id=*"))) <= 3
