@@ -87,13 +87,12 @@ def _numbered_words(ranks: dict[bytes, int]):
             return whole.encode_ordinary(word) if len(data) > LONG_WORD else [single[b] for b in data]
 
         for batch in batches:
-            texts = batch.column(1).fill_null("")
-            for row, end, _, _ in text_slices(texts, GROUP_BYTES):
+            for row, end, data, offsets in text_slices(batch.column(1), GROUP_BYTES):
                 words: dict[str, int] = {}
                 table = SegmentTable(lambda segments: [[words.setdefault(w, len(words)) for w in split(s)] for s in segments])
-                numbers, counts = table.encoded(texts[row:end].to_pylist())
-                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-                texts_of = pa.StructArray.from_arrays([batch.column(0)[row:end], pa.ListArray.from_arrays(offsets, pa.array(numbers, pa.int32()))], ["id", "words"])
+                numbers, counts = table.encoded(data, offsets)
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                texts_of = pa.StructArray.from_arrays([batch.column(0)[row:end], pa.ListArray.from_arrays(ends, pa.array(numbers, pa.int32()))], ["id", "words"])
                 starts = pa.array([first_ids(w) for w in words], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), texts_of),
                                                   pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), starts)], ["texts", "words"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,18 @@ def unpacked(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(each, axis=1, bitorder="little").view("<u4").ravel()
 
 
+@lru_cache(maxsize=1)
+def segment_table(tokenizer_json: str) -> tuple[SegmentTable, int]:
+    """A tokenizer's table of segments and its largest id; a Python worker keeps them for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    encode = lambda segments: [x.ids for x in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+    return SegmentTable(encode), tokenizer.get_vocab_size() - 1
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> None:
     """Encode every text, add ``end_id``, and write the ids to ``path`` in ascending order of ``id_col``.
 
@@ -50,13 +63,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, id_col: str =
     rows that repeat an id are written one after the other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        bits = max(tokenizer.get_vocab_size() - 1, end_id).bit_length()
-        table = SegmentTable(lambda segments: [x.ids for x in tokenizer.encode_batch_fast(segments, add_special_tokens=False)])
+        table, largest = segment_table(tokenizer_json)
+        bits = max(largest, end_id).bit_length()
         shard, number, first = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for row, end, ids, counts in encoded_slices(table, batch.column(1)):

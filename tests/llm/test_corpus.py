@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfmap.llm import byte_pairs, fuzzy_passages, language, licences, mixing, quality_rules, repeated_passages, token_blocks
+from shelfmap.llm import byte_pairs, fuzzy_passages, language, licences, mixing, quality_rules, repeated_passages, segments, token_blocks
 from shelfmap.llm.components import connected_components
 from shelfmap.llm.exact_duplicates import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups, exact_duplicates
 from shelfmap.llm.near_duplicates import near_duplicates
@@ -168,6 +169,23 @@ def test_packed_ids_come_back():
             assert (token_blocks.unpacked(data, bits, a, b) == ids[a:b]).all()
 
 
+def test_segments_are_encoded_once_for_all_texts():
+    asked = []
+    table = segments.SegmentTable(lambda parts: asked.extend(parts) or [list(part.encode()) for part in parts])
+    spaces = ["a\u3000 b\u2003\tc", "\x85 \xa0 x\u1680 y", None, "", " 字 é\u202f\n", "one two two", "two one"]
+    for _ in range(2):
+        for row, end, ids, counts in segments.encoded_slices(table, pa.array(spaces)):
+            assert [bytes(x.tolist()).decode() for x in np.split(ids, np.cumsum(counts)[:-1])] == [text or "" for text in spaces[row:end]]
+    # No segment starts within a run of white space, whichever characters it has.
+    assert sorted(asked) == sorted({"a\u3000 b\u2003\tc", "\x85 \xa0 x\u1680 y", " 字", " é\u202f\n", "one", " two", "two", " one"})
+
+
+def test_next_tasks_find_the_segments_of_earlier_ones():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_blocks.TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    assert token_blocks.segment_table(tokenizer)[0] is token_blocks.segment_table("".join(list(tokenizer)))[0]
+
+
 def test_token_store_reads_back_by_document_and_position(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
