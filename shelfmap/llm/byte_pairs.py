@@ -3,6 +3,8 @@
 Tasks split their texts and number the distinct words of each few megabytes.  Spark's
 higher-order functions then fold the ranked merges over the bytes of each distinct word,
 and every text gathers the ids of its words from the same row, so nothing is shuffled.
+A fold's work grows with the square of a word's length, so it starts from bytes whose
+undisputed pairs are joined (see ``PairTables``).
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import base64
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
 
 
+class PairTables:
+    """Joins two neighbouring bytes where no merge of a lower rank could ever take one of them.
+
+    Any other merge of the left byte makes a piece that ends with the byte before it and itself,
+    and any other merge of the right byte one that begins with itself and the byte after it.  If
+    all such pieces rank behind the pair, the pair is merged before them, whatever the rest of
+    the word is.  Two pairs that overlap can't both meet this.
+    """
+
+    EDGE = 256  #: stands for the neighbour that the first and the last byte of a word lack
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.pair, self.ending, self.beginning = (np.full((257, 257), ID_LIMIT) for _ in range(3))
+        for piece, rank in ranks.items():
+            if len(piece) == 2:
+                self.pair[piece[0], piece[1]] = rank
+            if len(piece) > 1:
+                for table, (a, b) in ((self.ending, piece[-2:]), (self.beginning, piece[:2])):
+                    table[a, b] = min(table[a, b], rank)
+
+    def joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has; no word is empty."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)), sizes) + 1  # an edge before each word
+        data = np.full(len(at) + len(words) + 2, self.EDGE)
+        data[at] = np.frombuffer(b"".join(words), np.uint8)
+        here, after = data[at], data[at + 1]
+        pair = self.pair[here, after]
+        first = pair < np.minimum(self.ending[data[at - 1], here], self.beginning[after, data[np.minimum(at + 2, len(data) - 1)]])
+        stays = np.append(True, ~first[:-1])[: len(at)]
+        return np.where(first, pair, self.single[here % 256])[stays], np.add.reduceat(stays, starts, dtype=np.int64) if len(words) else sizes
+
+
 def merge_maps(ranks: dict[bytes, int]) -> Column:
     """A literal array of maps from the key of two neighbouring ids to the id they merge into."""
     maps: list[dict[int, int]] = [{} for _ in range(MERGE_MAPS)]
@@ -72,19 +110,25 @@ def merged(word: Column, merges: Column) -> Column:
 
 def _numbered_words(ranks: dict[bytes, int]):
     """Rows of texts as the numbers of their words, with the ids that each distinct word starts from."""
+    tables = PairTables(ranks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
         import tiktoken
 
         split = regex.compile(SPLIT_PATTERN).findall
         whole = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        single = [ranks.get(bytes([b])) for b in range(256)]
 
-        def first_ids(word: str) -> list[int]:
-            data = word.encode()
-            if data in ranks:
-                return [ranks[data]]
-            return whole.encode_ordinary(word) if len(data) > LONG_WORD else [single[b] for b in data]
+        def first_ids(words: list[bytes]) -> pa.ListArray:
+            """One id for a word that has a rank, else the ids that its fold starts from."""
+            done = [[ranks[w]] if w in ranks else whole.encode_ordinary(w.decode()) if len(w) > LONG_WORD else None for w in words]
+            ids, counts = tables.joined([w for w, known in zip(words, done) if known is None])
+            open_ = np.fromiter((known is None for known in done), bool, len(done))
+            sizes = np.fromiter((len(known or ()) for known in done), np.int64, len(done))
+            sizes[open_] = counts
+            flat, folded = np.empty(sizes.sum(), np.int64), np.repeat(open_, sizes)
+            flat[folded], flat[~folded] = ids, np.fromiter(chain.from_iterable(known for known in done if known), np.int64)
+            return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat))
 
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1), GROUP_BYTES):
@@ -93,7 +137,7 @@ def _numbered_words(ranks: dict[bytes, int]):
                 numbers, counts = table.encoded(data, offsets)
                 ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 texts_of = pa.StructArray.from_arrays([batch.column(0)[row:end], pa.ListArray.from_arrays(ends, pa.array(numbers, pa.int32()))], ["id", "words"])
-                starts = pa.array([first_ids(w) for w in words], pa.list_(pa.int64()))
+                starts = first_ids([w.encode() for w in words])
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), texts_of),
                                                   pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), starts)], ["texts", "words"])
     return run

@@ -138,6 +138,22 @@ def test_byte_pairs_round_trip_as_the_library(docs, texts):
     assert got == {i: (coding.encode_ordinary(text), text.encode()) for i, text in texts.items()}
 
 
+def test_undisputed_pairs_are_joined_before_the_merges(texts):
+    import tiktoken
+
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    coding = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    words = sorted({w for text in texts.values() for w in text.split()})[:3000] + ["a", "aaaa", "ab" * 9]
+    ids, sizes = byte_pairs.PairTables(ranks).joined([w.encode() for w in words])
+    assert len(ids) == sum(sizes) < 0.75 * sum(len(w.encode()) for w in words)
+    for word, start in zip(words, np.split(ids, np.cumsum(sizes)[:-1])):
+        parts = [coding.decode_single_token_bytes(int(i)) for i in start]
+        assert b"".join(parts) == word.encode()
+        while best := min(((ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks), default=None):
+            parts[best[1]: best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+        assert [ranks[p] for p in parts] == coding.encode_ordinary(word), word
+
+
 def test_words_of_any_length_are_merged_alike(spark):
     import tiktoken
 
