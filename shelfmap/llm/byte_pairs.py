@@ -78,16 +78,23 @@ class PairTables:
         return np.where(first, pair, self.single[here % 256])[stays], np.add.reduceat(stays, starts, dtype=np.int64) if len(words) else sizes
 
 
-def merge_maps(ranks: dict[bytes, int]) -> Column:
-    """A literal array of maps from the key of two neighbouring ids to the id they merge into."""
-    maps: list[dict[int, int]] = [{} for _ in range(MERGE_MAPS)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                key = left * ID_LIMIT + right
-                maps[key % MERGE_MAPS][key] = rank
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
+def merge_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """One row with all merges: an array of maps from the key of two neighbouring ids to the id they merge into.
+
+    A task makes it.  As a literal it would stand in every copy of the plan, in the driver's memory.
+    """
+    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                halves = ((ranks.get(piece[:cut]), ranks.get(piece[cut:]), rank) for piece, rank in ranks.items() for cut in range(1, len(piece)))
+                pairs = np.array([x for x in halves if None not in x], np.int64).reshape(-1, 3)
+                keys = pairs[:, 0] * ID_LIMIT + pairs[:, 1]
+                order = np.argsort(keys % MERGE_MAPS, kind="stable")
+                ends = np.searchsorted((keys % MERGE_MAPS)[order], np.arange(MERGE_MAPS + 1))
+                maps = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order]), pa.array(pairs[order, 2], pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, MERGE_MAPS], pa.int32()), maps)], ["merges"])
+
+    return spark.range(0, 1, 1, 1).mapInArrow(table, "merges array<map<bigint,int>>")
 
 
 def merged(word: Column, merges: Column) -> Column:
@@ -151,10 +158,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     groups = rows.mapInArrow(_numbered_words(ranks), "texts array<struct<id: long, words: array<int>>>, words array<array<bigint>>")
-    merges = merge_maps(ranks)
-    encoded = F.transform("words", lambda w: F.when(F.size(w).between(2, LONG_WORD), merged(w, merges)).otherwise(w)).cast("array<array<int>>")
+    encoded = lambda merges: F.transform("words", lambda w: F.when(F.size(w).between(2, LONG_WORD), merged(w, merges)).otherwise(w)).cast("array<array<int>>")
     gather = lambda ids: F.transform("texts", lambda t: F.struct(t["id"].alias("id"), F.flatten(F.transform(t["words"], lambda w: F.get(ids, w))).alias("ids")))
-    return groups.select(F.inline(F.transform(F.array(encoded), gather)[0])).toDF(id_col, ids_col)
+    each = groups.crossJoin(F.broadcast(merge_table(docs.sparkSession, ranks)))
+    looked_up = F.array(F.col("merges").cast("array<map<bigint,bigint>>"))  # objects on the heap, which lambdas read faster than a row's bytes
+    return each.select(F.inline(F.transform(F.transform(looked_up, encoded), gather)[0])).toDF(id_col, ids_col)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:

@@ -1,7 +1,7 @@
 """Physical plans: no unintended all-pairs joins, no single-task windows, pushdown reaches the scan."""
 
 import pytest
-from shelfmap.llm import fuzzy_passages
+from shelfmap.llm import byte_pairs, fuzzy_passages
 from shelfmap.operators import alignment as al
 from shelfmap.operators import models as md
 from shelfmap.plans import alignment, facts, feed, text
@@ -79,6 +79,13 @@ def test_repeated_seeds_are_read_and_moved_once(spark, monkeypatch):
     assert plans[0].count("MapInArrow") == 1 and plans[0].count("Exchange hashpartitioning(seed") == 1
 
 
+def test_merges_stay_out_of_the_plan(spark):
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"abc": 257}
+    encoded = byte_pairs.encode_texts(spark.createDataFrame([(1, "abcab")], "doc_id long, text string"), ranks)
+    assert len(encoded._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    assert encoded.first().ids == [257, 256]
+
+
 def test_forest_examples_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(md, "EXAMPLES_PER_TASK", 10)
     sizes = md.dealt_examples(spark.range(1000).coalesce(1), "id").rdd.glom().map(len).collect()
