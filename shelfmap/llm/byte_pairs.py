@@ -161,7 +161,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     encoded = lambda merges: F.transform("words", lambda w: F.when(F.size(w).between(2, LONG_WORD), merged(w, merges)).otherwise(w)).cast("array<array<int>>")
     gather = lambda ids: F.transform("texts", lambda t: F.struct(t["id"].alias("id"), F.flatten(F.transform(t["words"], lambda w: F.get(ids, w))).alias("ids")))
     each = groups.crossJoin(F.broadcast(merge_table(docs.sparkSession, ranks)))
-    looked_up = F.array(F.col("merges").cast("array<map<bigint,bigint>>"))  # objects on the heap, which lambdas read faster than a row's bytes
+    looked_up = F.array(F.col("merges").cast("array<map<bigint,bigint>>"))  # unpacked once for a group of texts
     return each.select(F.inline(F.transform(F.transform(looked_up, encoded), gather)[0])).toDF(id_col, ids_col)
 
 
